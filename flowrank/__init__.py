@@ -14,3 +14,10 @@ own expressions, so the same code runs on a laptop or a cluster.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's task code by value, so Python workers need not have it installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -7,10 +7,9 @@ ranked 0 (did not finish) or above 3 stay in all stages.  With utilities
 This is the Plackett-Luce model with discounted later places.
 
 Every quantity of the fit is a sum over races and stages, so one fit step is
-one aggregation: rows of a risk set are grouped by ``(race_id, stage)`` and
-only one row of totals reaches the driver.  Races are small groups (a field of
-runners), and the data is partitioned by ``race_id`` once and reused by every
-step, so no step shuffles runner rows.
+one pass: the risk-set rows are partitioned by ``race_id`` once and persisted,
+each task reduces its races to one row of partial sums, and the driver adds
+one row per partition.  No step shuffles runner rows.
 
 Numerics: utilities are shifted by their risk-set maximum before ``exp``, and
 variances are taken around the risk-set mean rather than as E[x²] − E[x]², so
@@ -22,6 +21,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,9 +90,10 @@ def race_validation_report(features: DataFrame, race: str = "race_id") -> DataFr
     return per_race.groupBy("outcome").agg(F.count(F.lit(1)).alias("races"), F.sum("runners").alias("runners"))
 
 
-def valid_runners(features: DataFrame, race: str = "race_id") -> DataFrame:
+def valid_runners(features: DataFrame, race: str = "race_id", feature_cols: Sequence[str] = FEATURES) -> DataFrame:
     """Runners of valid races only."""
-    return with_race_outcome(features, race).where(F.col("outcome") == "valid").drop("outcome")
+    judged = with_race_outcome(features, race, feature_cols=feature_cols)
+    return judged.where(F.col("outcome") == "valid").drop("outcome")
 
 
 def _stages(discounts: Sequence[float]) -> Column:
@@ -116,8 +119,8 @@ def prepare_fit_rows(features: DataFrame, discounts: Sequence[float] = DISCOUNTS
     Rows are hash-partitioned by race and sorted by (race, stage) once; every
     fit step then groups by (race, stage) without moving runner rows again.
     """
-    rows = risk_sets(valid_runners(features, race), discounts).select(race, "stage", "discount", "placed",
-                                                                         *feature_cols)
+    valid = valid_runners(features, race, feature_cols)
+    rows = risk_sets(valid, discounts).select(race, "stage", "discount", "placed", *feature_cols)
     return rows.repartition(race).sortWithinPartitions(race, "stage").persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -129,68 +132,83 @@ def _utility(beta: Sequence[float], feature_cols: Sequence[str]) -> Column:
     return total
 
 
+def _partition_totals(batches, beta: np.ndarray, race: str, feature_cols: Sequence[str]):
+    """Partial totals of one partition of risk-set rows (all rows of a race share a partition)."""
+    frames = [b for b in batches if len(b)]
+    k = len(feature_cols)
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True).sort_values([race, "stage"], kind="stable")
+    x = pdf[list(feature_cols)].to_numpy(dtype=np.float64)
+    lam = pdf["discount"].to_numpy(dtype=np.float64)
+    placed = pdf["placed"].to_numpy(dtype=bool)
+    keys = pdf[[race, "stage"]].to_numpy()
+    new_group = np.ones(len(pdf), dtype=bool)
+    new_group[1:] = (keys[1:] != keys[:-1]).any(axis=1)
+    starts = np.flatnonzero(new_group)
+    group = np.cumsum(new_group) - 1
+    u = lam * (x @ beta)
+    m = np.maximum.reduceat(u, starts)
+    w = np.exp(u - m[group])
+    s0 = np.add.reduceat(w, starts)
+    mean = np.add.reduceat(w[:, None] * x, starts, axis=0) / s0[:, None]
+    dev = x - mean[group]
+    scale = lam * lam * w / s0[group]
+    lam_g = lam[starts]
+    out = {
+        "ll": float(np.sum(u[placed]) - np.sum(m) - np.sum(np.log(s0))),
+        "observed": (lam[placed, None] * x[placed]).sum(axis=0).tolist(),
+        "expected": (lam_g[:, None] * mean).sum(axis=0).tolist(),
+        "information": (dev * dev * scale[:, None]).sum(axis=0).tolist(),
+        "matrix": ((dev * scale[:, None]).T @ dev).reshape(k * k).tolist(),
+    }
+    yield pd.DataFrame([out])
+
+
+_TOTALS_SCHEMA = ("ll double, observed array<double>, expected array<double>, information array<double>, "
+                  "matrix array<double>")
+
+
 def stage_totals(rows: DataFrame, beta: Sequence[float], feature_cols: Sequence[str] = FEATURES,
                  race: str = "race_id", cross: bool = False) -> dict:
-    """Totals over races and stages at coefficients ``beta``, computed in one aggregation.
+    """Totals over races and stages at coefficients ``beta``.
 
     Returns ``observed`` (Σ λ x of the placed runner), ``expected`` (Σ λ E[x]),
     ``information`` (Σ λ² Var[x], the diagonal), ``log_likelihood`` and, when
     ``cross`` is set, the full information matrix.  Expectations are under the
-    risk-set softmax of ``λ x·β``.  Weights are ``exp`` of utilities less the
-    risk-set maximum, and variances are taken around the risk-set mean (two
-    passes over the window), so neither overflow nor cancellation occurs.
+    risk-set softmax of ``λ x·β``.
+
+    Each task reduces its race-partitioned rows with vectorised NumPy (an
+    Arrow-batched ``mapInPandas``) to one row of partial sums, and the driver
+    adds one row per partition.  Weights are ``exp`` of utilities less the
+    risk-set maximum, and variances are taken around the risk-set mean, so
+    neither overflow nor cancellation occurs.
     """
     k = len(feature_cols)
-    stage = Window.partitionBy(race, "stage")
-    scored = rows.withColumn("_u", F.col("discount") * _utility(beta, feature_cols))
-    scored = scored.withColumn("_m", F.max("_u").over(stage)).withColumn("_w", F.exp(F.col("_u") - F.col("_m")))
-    scored = scored.select(
-        "*", F.sum("_w").over(stage).alias("_s0"),
-        *[F.sum(F.col("_w") * F.col(f)).over(stage).alias(f"_a{i}") for i, f in enumerate(feature_cols)],
-    )
-    dev = [F.col(f) - F.col(f"_a{i}") / F.col("_s0") for i, f in enumerate(feature_cols)]
-    aggs = [
-        F.first("discount").alias("lam"),
-        F.first("_m").alias("m"),
-        F.first("_s0").alias("s0"),
-        F.sum(F.when(F.col("placed"), F.col("_u")).otherwise(0.0)).alias("uw"),
-    ]
-    for i, f in enumerate(feature_cols):
-        aggs.append(F.first(f"_a{i}").alias(f"a_{i}"))
-        aggs.append(F.sum(F.col("_w") * dev[i] * dev[i]).alias(f"v_{i}"))
-        aggs.append(F.sum(F.when(F.col("placed"), F.col(f)).otherwise(0.0)).alias(f"xw_{i}"))
-    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)] if cross else []
-    for i, j in pairs:
-        aggs.append(F.sum(F.col("_w") * dev[i] * dev[j]).alias(f"c_{i}_{j}"))
-    per_stage = scored.groupBy(race, "stage").agg(*aggs)
-
-    lam, s0 = F.col("lam"), F.col("s0")
-    totals = [F.sum(F.col("uw") - F.col("m") - F.log(s0)).alias("ll")]
-    for i in range(k):
-        totals.append(F.sum(lam * F.col(f"xw_{i}")).alias(f"obs_{i}"))
-        totals.append(F.sum(lam * (F.col(f"a_{i}") / s0)).alias(f"exp_{i}"))
-        totals.append(F.sum(lam * lam * (F.col(f"v_{i}") / s0)).alias(f"info_{i}"))
-    for i, j in pairs:
-        totals.append(F.sum(lam * lam * (F.col(f"c_{i}_{j}") / s0)).alias(f"cx_{i}_{j}"))
-    row = per_stage.agg(*totals).first()
-
-    def val(name):
-        v = row[name]
-        return 0.0 if v is None else float(v)
-
+    b = np.asarray(beta, dtype=np.float64)
+    cols = [race, "stage", "discount", "placed", *feature_cols]
+
+    def kernel(batches):
+        return _partition_totals(batches, b, race, feature_cols)
+
+    parts = rows.select(*cols).mapInPandas(kernel, _TOTALS_SCHEMA).collect()
+    ll = 0.0
+    observed, expected, information = np.zeros(k), np.zeros(k), np.zeros(k)
+    matrix = np.zeros(k * k)
+    for p in parts:
+        ll += p["ll"]
+        observed += np.asarray(p["observed"])
+        expected += np.asarray(p["expected"])
+        information += np.asarray(p["information"])
+        matrix += np.asarray(p["matrix"])
     out = {
-        "log_likelihood": val("ll"),
-        "observed": [val(f"obs_{i}") for i in range(k)],
-        "expected": [val(f"exp_{i}") for i in range(k)],
-        "information": [val(f"info_{i}") for i in range(k)],
+        "log_likelihood": float(ll),
+        "observed": observed.tolist(),
+        "expected": expected.tolist(),
+        "information": information.tolist(),
     }
     if cross:
-        matrix = [[0.0] * k for _ in range(k)]
-        for i in range(k):
-            matrix[i][i] = out["information"][i]
-        for i, j in pairs:
-            matrix[i][j] = matrix[j][i] = val(f"cx_{i}_{j}")
-        out["information_matrix"] = matrix
+        out["information_matrix"] = matrix.reshape(k, k).tolist()
     return out
 
 

@@ -68,11 +68,11 @@ def _per_feature(spark: SparkSession, values: Sequence[float], column: str,
                                  f"feature string, {column} double")
 
 
-def _beta(beta: Sequence[float] | None) -> list[float]:
+def _beta(beta: Sequence[float] | None, k: int = len(FEATURES)) -> list[float]:
     if beta is None:
-        return [0.0] * len(FEATURES)
-    if len(beta) != len(FEATURES):
-        raise ValueError(f"beta needs {len(FEATURES)} values")
+        return [0.0] * k
+    if len(beta) != k:
+        raise ValueError(f"beta needs {k} values")
     return [float(b) for b in beta]
 
 
@@ -102,17 +102,18 @@ def information_diagonal(spark: SparkSession, tables: str, beta: Sequence[float]
     return _per_feature(spark, t["information"], "information")
 
 
-def diagonal_steps(rows: DataFrame, steps: int = FIT_STEPS, init: Sequence[float] | None = None) -> list[tuple]:
+def diagonal_steps(rows: DataFrame, steps: int = FIT_STEPS, init: Sequence[float] | None = None,
+                   feature_cols: Sequence[str] = FEATURES) -> list[tuple]:
     """Run ``steps`` simultaneous diagonal Newton updates; return ``(beta, log_likelihood)`` per iterate.
 
     β ← β + (observed − expected) / information, per feature; a feature with
     zero information keeps its value.  There is no convergence test, as in the
     shipped model job; a fall of the likelihood is logged as a warning.
     """
-    beta = _beta(init)
+    beta = _beta(init, len(feature_cols))
     trace = []
     for k in range(steps + 1):
-        t = ranking.stage_totals(rows, beta)
+        t = ranking.stage_totals(rows, beta, feature_cols)
         trace.append((list(beta), t["log_likelihood"]))
         if k > 0 and t["log_likelihood"] < trace[-2][1]:
             log.warning("log-likelihood fell at step %d: %.6f -> %.6f", k, trace[-2][1], t["log_likelihood"])
@@ -124,14 +125,14 @@ def diagonal_steps(rows: DataFrame, steps: int = FIT_STEPS, init: Sequence[float
 
 
 def newton_fit(rows: DataFrame, init: Sequence[float] | None = None, tol: float = 1e-10, max_iter: int = 100,
-               max_norm: float = 1e8) -> list[float]:
+               max_norm: float = 1e8, feature_cols: Sequence[str] = FEATURES) -> list[float]:
     """Maximise the log-likelihood with full Newton steps and step halving.
 
     Raises :class:`NoMaximumError` when the iterates run off to infinity or
     fail to settle, which is what happens when no finite maximiser exists.
     """
-    beta = np.array(_beta(init))
-    t = ranking.stage_totals(rows, beta.tolist(), cross=True)
+    beta = np.array(_beta(init, len(feature_cols)))
+    t = ranking.stage_totals(rows, beta.tolist(), feature_cols, cross=True)
     for _ in range(max_iter):
         grad = np.array(t["observed"]) - np.array(t["expected"])
         info = np.array(t["information_matrix"])
@@ -144,7 +145,7 @@ def newton_fit(rows: DataFrame, init: Sequence[float] | None = None, tol: float
         scale = 1.0
         while True:
             cand = beta + scale * step
-            t_new = ranking.stage_totals(rows, cand.tolist(), cross=True)
+            t_new = ranking.stage_totals(rows, cand.tolist(), feature_cols, cross=True)
             if t_new["log_likelihood"] >= t["log_likelihood"] - 1e-12 * abs(t["log_likelihood"]) or scale < 1e-6:
                 break
             scale /= 2.0

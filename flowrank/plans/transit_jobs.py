@@ -14,7 +14,7 @@ the stored trips.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowrank.operators import trips as trip_ops
@@ -365,3 +365,49 @@ def commute_pairs(spark, tables, min_trips=3):
 
 def frequent_riders(spark, tables, n=100):
     return reports.frequent_riders(trips_table(spark, tables), n)
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_duration_quantiles(spark, tables, accuracy: int = 10_000):
+    """Per entry station: trip count and estimated median, 90th and 99th percentile travel time.
+
+    ``percentile_approx`` keeps a bounded summary per station and task, so the
+    shuffle carries summaries, not durations; each answer is a real duration
+    whose rank is within ``n / accuracy`` of the exact one.
+    """
+    trips = trips_table(spark, tables)
+    q = F.percentile_approx("duration_s", [0.5, 0.9, 0.99], accuracy)
+    return trips.groupBy("origin_id").agg(F.count(F.lit(1)).alias("trips"), q.alias("_q")).select(
+        "origin_id", "trips", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p90_s"),
+        F.col("_q")[2].alias("p99_s"))
+
+
+def approx_heavy_od_pairs(spark, tables, share: float = 0.005):
+    """Station-code pairs carrying at least ``share`` of all trips, with their trip counts.
+
+    Pair counts are a map-side combined aggregation whose output is bounded by
+    the square of the station count, so the counts are exact and the share test
+    runs over that small table.
+    """
+    trips = trips_table(spark, tables)
+    pairs = trips.groupBy("origin_id", "destination_id").agg(F.count(F.lit(1)).alias("est_trips"))
+    total = F.sum("est_trips").over(Window.partitionBy())
+    return pairs.withColumn("_n", total).where(F.col("est_trips") >= F.lit(share) * F.col("_n")).drop("_n")
+
+
+def sampled_daily_flow(spark, tables, fraction: float = 0.05, coverage=COVERAGE, multiplier=NETWORK_MULTIPLIER):
+    """Daily network volume estimated from a fixed share of trips.
+
+    A trip is sampled when a hash of ``(card_id, o_time)`` falls below
+    ``fraction``, so reruns agree and trips are sampled independently.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must lie in (0, 1]")
+    trips = trips_table(spark, tables)
+    unit = F.pmod(F.xxhash64("card_id", "o_time"), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+    sampled = trips.where(unit < F.lit(fraction))
+    counted = sampled.groupBy("day_type", "date").agg(F.count(F.lit(1)).alias("_m"))
+    flow = (F.col("_m").cast("double") / F.lit(float(fraction)) / F.lit(float(coverage)) * F.lit(float(multiplier)))
+    return counted.select("day_type", "date", flow.cast("long").alias("flow"))

@@ -411,3 +411,91 @@ def sampled_daily_flow(spark, tables, fraction: float = 0.05, coverage=COVERAGE,
     counted = sampled.groupBy("day_type", "date").agg(F.count(F.lit(1)).alias("_m"))
     flow = (F.col("_m").cast("double") / F.lit(float(fraction)) / F.lit(float(coverage)) * F.lit(float(multiplier)))
     return counted.select("day_type", "date", flow.cast("long").alias("flow"))
+
+
+# ---------------------------------------------------------------- report runs
+
+# The eleven transit reports by name, with the names the original report menu used.
+REPORTS = {
+    "daily_flow": "subway_flow_day",
+    "bucket_flow": "subway_size_flow",
+    "average_daily_flow": "subway_flow_avg",
+    "top_od": "subway_od_allday_avg_flow_top_i",
+    "top_od_peak": "subway_od_peek_avg_flow_top_i",
+    "station_in_out": "subway_station_allday_in_out_flow",
+    "top_rush_stations": "subway_station_mor_eve_in_flow_topi",
+    "zone_od": "subway_zone2zone_allday",
+    "zone_od_peak": "subway_zone2zone_peek",
+    "zone_in_out": "subway_zone_in_out_allday",
+    "zone_in_out_peak": "subway_zone_in_out_peek",
+}
+_BY_OLD_NAME = {old: new for new, old in REPORTS.items()}
+
+
+def report_frame(name: str, trips: DataFrame, stations_df: DataFrame, k: int = TOP_K, size="15min",
+                 periods=RUSH_PERIODS, level: str = "district") -> DataFrame:
+    """The named report (new or original name) over a trips table."""
+    name = _BY_OLD_NAME.get(name, name)
+    if name == "daily_flow":
+        return reports.daily_flow(trips)
+    if name == "bucket_flow":
+        return reports.bucket_flow(trips, size)
+    if name == "average_daily_flow":
+        return reports.average_daily_flow(trips)
+    if name == "top_od":
+        return reports.top_od(trips, k)
+    if name == "top_od_peak":
+        return reports.top_od_peak(trips, k)
+    if name == "station_in_out":
+        return reports.station_in_out(trips)
+    if name == "top_rush_stations":
+        return reports.top_rush_stations(trips, periods, k)
+    if name == "zone_od":
+        return reports.zone_od(trips, stations_df, level)
+    if name == "zone_od_peak":
+        return reports.zone_od_peak(trips, stations_df, level, periods)
+    if name == "zone_in_out":
+        return reports.zone_in_out(trips, stations_df, level)
+    if name == "zone_in_out_peak":
+        return reports.zone_in_out_peak(trips, stations_df, level, periods)
+    raise ValueError(f"unknown report {name!r}; expected one of {sorted(REPORTS)} or {sorted(_BY_OLD_NAME)}")
+
+
+def run_report(spark: SparkSession, tables: str, report: str = "daily_flow", out_dir: str | None = None,
+               pattern: str | None = None, k: int = TOP_K, size="15min", periods=RUSH_PERIODS,
+               level: str = "district", fmt: str = "parquet") -> DataFrame:
+    """Build trips, keep the days matching ``pattern`` (if given) and write one chosen report.
+
+    ``pattern`` is the save-day filter: a regular expression the trip date
+    (``yyyy-MM-dd``) must match as a whole; it applies after pairing.
+    """
+    trips = trips_table(spark, tables)
+    if pattern:
+        trips = trips.where(F.date_format("date", "yyyy-MM-dd").rlike(f"^(?:{pattern})$"))
+    df = report_frame(report, trips, stations(spark, tables), k, size, periods, level)
+    out = _out(spark, out_dir, _BY_OLD_NAME.get(report, report))
+    write_report(df, out, fmt)
+    return spark.read.format(fmt).schema(df.schema).options(header="true").load(out) if fmt == "csv" else \
+        read_back(spark, out, df)
+
+
+def all_reports_batch(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Build trips once and write all eleven reports, each to ``<out_dir>/<report>``.
+
+    Nothing is written if any report folder already exists.  Returns one row
+    per report with the number of rows written.
+    """
+    out = _out(spark, out_dir, "all_reports")
+    from flowrank.streaming.store import _exists
+
+    taken = [name for name in REPORTS if _exists(spark, f"{out}/{name}")]
+    if taken:
+        raise FileExistsError(f"report folders already exist under {out}: {taken}")
+    trips = trips_table(spark, tables)
+    st = stations(spark, tables)
+    counts = []
+    for name in REPORTS:
+        df = report_frame(name, trips, st)
+        write_report(df, f"{out}/{name}")
+        counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
+    return spark.createDataFrame(counts, "report string, rows bigint")

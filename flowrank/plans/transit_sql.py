@@ -360,3 +360,20 @@ SELECT file_name, line_no,
        nullif(f[7], '') AS station_name, nullif(f[8], '') AS extra
 FROM parts
 """
+
+QUARANTINE = _over_taps("""
+    SELECT tap_id, received_at, reason, card_id, deal_time, station_id, type FROM judged WHERE reason IS NOT NULL
+""")
+
+STATION_ENTRIES = _over_taps("""
+    SELECT tap_date, station_id, count(*) AS entries FROM clean_taps WHERE type = '21' GROUP BY ALL
+""")
+
+ON_TIME_ENTRIES_BY_QUARTER_HOUR = _over_taps("""
+    SELECT time_bucket(INTERVAL 15 MINUTE, tap_time) AS window_start,
+           time_bucket(INTERVAL 15 MINUTE, tap_time) + INTERVAL 15 MINUTE AS window_end, count(*) AS entries
+    FROM judged
+    WHERE reason IS NULL AND trim(type) = '21' AND received_at - tap_time <= INTERVAL 24 HOUR
+    GROUP BY ALL
+""")
+

@@ -287,3 +287,72 @@ def holdout_evaluation(spark: SparkSession, tables: str, split_date: int = 20120
     return test_stats.select(
         F.lit(train_races).cast("bigint").alias("train_races"), "test_races", "test_log_likelihood",
         "top_pick_accuracy", "chance_accuracy")
+
+
+# ---------------------------------------------------------------- probit win model
+
+
+def probit_newton_fit(rows: DataFrame, feature_cols: Sequence[str] = FEATURES, init: Sequence[float] | None = None,
+                      tol: float = 1e-9, max_iter: int = 60, max_norm: float = 1e6) -> list[float]:
+    """Maximise Σ log p(winner) under the probit model by Newton steps with step halving.
+
+    Each step evaluates the analytic gradient at β and at β ± ε along every
+    coordinate in one pass (a central-difference Hessian).  Raises
+    :class:`NoMaximumError` when the coefficients run off or do not settle.
+    """
+    from flowrank.operators.probit import winner_totals
+
+    k = len(feature_cols)
+    beta = np.array(_beta(init, k))
+    base_ll = None
+    step = np.zeros(k)
+    scale = 1.0
+    for _ in range(max_iter):
+        eps = 1e-5 * np.maximum(1.0, np.abs(beta))
+        trial = np.vstack([beta, beta + np.diag(eps), beta - np.diag(eps)])
+        ll, grad = winner_totals(rows, trial, feature_cols)
+        if base_ll is not None and ll[0] < base_ll - 1e-12 * abs(base_ll) and scale > 1e-6:
+            scale /= 2.0
+            beta = beta - scale * step
+            continue
+        base_ll = ll[0]
+        g = grad[0]
+        hess = (grad[1:k + 1] - grad[k + 1:]) / (2.0 * eps[:, None])
+        hess = 0.5 * (hess + hess.T)
+        try:
+            step = np.linalg.solve(-hess, g)
+        except np.linalg.LinAlgError:
+            step = np.linalg.lstsq(-hess, g, rcond=None)[0]
+        if not np.all(np.isfinite(step)) or g @ step <= 0:
+            step = g / max(1.0, np.linalg.norm(g))
+        scale = 1.0
+        beta = beta + step
+        if np.linalg.norm(beta) > max_norm:
+            raise NoMaximumError("probit coefficients diverge: the likelihood has no finite maximiser")
+        if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(beta))):
+            return beta.tolist()
+    raise NoMaximumError(f"probit fit did not converge in {max_iter} steps")
+
+
+def probit_beta(features: DataFrame) -> list[float]:
+    from flowrank.operators.probit import prepare_winner_rows
+
+    rows = prepare_winner_rows(features)
+    try:
+        return probit_newton_fit(rows)
+    finally:
+        rows.unpersist()
+
+
+def fit_probit(spark: SparkSession, tables: str) -> DataFrame:
+    """Coefficients maximising the probit chance of each valid race's actual winner."""
+    return _per_feature(spark, probit_beta(runner_features(spark, tables)), "coefficient")
+
+
+def probit_win_probabilities(spark: SparkSession, tables: str, beta: Sequence[float] | None = None) -> DataFrame:
+    """Each runner's probit chance of winning (default: the probit fit)."""
+    from flowrank.operators.probit import probit_win_probabilities as chances
+
+    features = runner_features(spark, tables)
+    b = probit_beta(features) if beta is None else _beta(beta)
+    return chances(features, b)

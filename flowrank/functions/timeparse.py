@@ -7,13 +7,15 @@ into its calendar fields and rebuilt as a ``TIMESTAMP_NTZ``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The three accepted layouts of a tap time.
-SPACED_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ISO_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
-COMPACT_FORM = r"^[0-9]{14}$"
+# The accepted layouts of a tap time: yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss[.f]Z, yyyyMMddHHmmss.
+TAP_TIME_FORMS = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+    r"|[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z"
+    r"|[0-9]{14})$"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -21,13 +23,25 @@ def _col(c: Column | str) -> Column:
 
 
 def tap_time_digits(text: Column | str) -> Column:
-    """The fourteen digits ``yyyyMMddHHmmss`` of a tap time in any accepted layout, else null."""
+    """The fourteen digits ``yyyyMMddHHmmss`` of a tap time in an accepted layout, else null.
+
+    One regular expression checks the layout; the separators of the first
+    nineteen characters are then deleted, which also drops any fraction and ``Z``.
+    """
     s = _col(text)
-    dashed = F.concat(
-        F.substring(s, 1, 4), F.substring(s, 6, 2), F.substring(s, 9, 2),
-        F.substring(s, 12, 2), F.substring(s, 15, 2), F.substring(s, 18, 2),
-    )
-    return F.when(s.rlike(SPACED_FORM) | s.rlike(ISO_FORM), dashed).when(s.rlike(COMPACT_FORM), s)
+    return F.when(s.rlike(TAP_TIME_FORMS), F.translate(F.substring(s, 1, 19), "-:T ", ""))
+
+
+def tap_time_from_digits(digits: Column | str) -> Column:
+    """A ``TIMESTAMP_NTZ`` from ``yyyyMMddHHmmss`` digits; null unless it is a real calendar time."""
+    d = _col(digits)
+
+    def field(pos: int, length: int) -> Column:
+        return F.substring(d, pos, length).cast("int")
+
+    second = field(13, 2)
+    stamp = F.try_make_timestamp_ntz(field(1, 4), field(5, 2), field(7, 2), field(9, 2), field(11, 2), second)
+    return F.when(second < 60, stamp)
 
 
 def parse_tap_time(text: Column | str) -> Column:
@@ -35,16 +49,16 @@ def parse_tap_time(text: Column | str) -> Column:
 
     Accepts ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-ddTHH:mm:ss[.fff]Z`` and
     ``yyyyMMddHHmmss``.  Fractions of a second are dropped, nothing is trimmed,
-    and impossible fields (April 31, hour 25, second 60) give null.
+    and impossible fields (April 31, hour 25, second 60) give null.  Prefer
+    :func:`with_tap_time` on wide plans: it computes the digits once.
     """
-    digits = tap_time_digits(text)
+    return tap_time_from_digits(tap_time_digits(text))
 
-    def field(pos: int, length: int) -> Column:
-        return F.substring(digits, pos, length).cast("int")
 
-    second = field(13, 2)
-    stamp = F.try_make_timestamp_ntz(field(1, 4), field(5, 2), field(7, 2), field(9, 2), field(11, 2), second)
-    return F.when(second < 60, stamp)
+def with_tap_time(df: DataFrame, text_col: str = "deal_time", out_col: str = "tap_time") -> DataFrame:
+    """Add the parsed tap time, checking the layout once per row (two projections)."""
+    return (df.withColumn("_tap_digits", tap_time_digits(text_col))
+            .withColumn(out_col, tap_time_from_digits("_tap_digits")).drop("_tap_digits"))
 
 
 def second_of_day(ts: Column | str) -> Column:

@@ -14,7 +14,7 @@ the stored trips.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowrank.operators import trips as trip_ops
@@ -388,13 +388,13 @@ def approx_heavy_od_pairs(spark, tables, share: float = 0.005):
     """Station-code pairs carrying at least ``share`` of all trips, with their trip counts.
 
     Pair counts are a map-side combined aggregation whose output is bounded by
-    the square of the station count, so the counts are exact and the share test
-    runs over that small table.
+    the square of the station count, so the counts are exact; the trip total is
+    one scalar aggregate over the stored trips.
     """
     trips = trips_table(spark, tables)
+    total = trips.count()
     pairs = trips.groupBy("origin_id", "destination_id").agg(F.count(F.lit(1)).alias("est_trips"))
-    total = F.sum("est_trips").over(Window.partitionBy())
-    return pairs.withColumn("_n", total).where(F.col("est_trips") >= F.lit(share) * F.col("_n")).drop("_n")
+    return pairs.where(F.col("est_trips") >= F.lit(share * total))
 
 
 def sampled_daily_flow(spark, tables, fraction: float = 0.05, coverage=COVERAGE, multiplier=NETWORK_MULTIPLIER):

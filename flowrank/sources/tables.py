@@ -51,6 +51,25 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+# Tables whose rows grow with the data; the others are small masters.
+GROWING_TABLES = ("taps", "tap_lines", "runners")
+
+
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session can run at once.
+
+    A large file written as one row group is read by a single task, which
+    would then parse and pre-aggregate every row alone.  Such an under-split
+    scan is round-robin repartitioned; a scan of many files or row groups is
+    left as it is.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read ``<root>/<table>.parquet`` and check its schema."""
-    return check_columns(spark.read.parquet(table_path(root, table)), table)
+    """Read ``<root>/<table>.parquet``, check its schema and spread it if under-split."""
+    df = check_columns(spark.read.parquet(table_path(root, table)), table)
+    return spread(df, spark) if table in GROWING_TABLES else df

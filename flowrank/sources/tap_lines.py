@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowrank.functions.timeparse import parse_tap_time
+from flowrank.functions.timeparse import with_tap_time
 
 LINE_FIELDS = ("record_no", "card_id", "terminal_id", "type", "deal_time", "line_name", "station_name", "extra")
 
@@ -36,7 +36,7 @@ def judged_tap_lines(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """
     names = stations.groupBy(F.col("line_name").alias("_line"), F.col("station_name").alias("_name")).agg(
         F.min("station_id").alias("_station_id"))
-    split = split_tap_lines(lines).withColumn("tap_time", parse_tap_time("deal_time"))
+    split = with_tap_time(split_tap_lines(lines))
     joined = split.join(
         F.broadcast(names),
         (F.col("line_name") == F.col("_line")) & (F.col("station_name") == F.col("_name")),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowrank.functions.timeparse import parse_tap_time
+from flowrank.functions.timeparse import with_tap_time
 
 NINE_DIGITS = r"^[0-9]{9}$"
 TWO_DIGITS = r"^[0-9]{2}$"
@@ -22,14 +22,23 @@ REASONS = ("bad_card", "bad_time", "bad_station", "bad_type")
 CLEAN_COLUMNS = ("tap_id", "card_id", "tap_time", "tap_date", "station_id", "type", "received_at")
 
 
-def first_copies(raw: DataFrame) -> DataFrame:
+_COPY_FIELDS = ("received_at", "card_id", "deal_time", "station_id", "type")
+
+
+def first_copies(raw: DataFrame, parse_time: bool = False) -> DataFrame:
     """One row per ``tap_id``: the copy with the least ``received_at``.
 
     Copies that share ``tap_id`` and ``received_at`` are identical, so taking
-    the least struct is deterministic.  This is an aggregation, so the shuffle
-    by ``tap_id`` carries one partially aggregated row per key and map task.
+    the least struct is deterministic.  This is an aggregation with a map-side
+    combine, so even a ``tap_id`` repeated millions of times reaches the
+    shuffle as one row per map task.  With ``parse_time`` the tap time is
+    parsed on the map side, once per raw row, and carried through.
     """
-    first = F.min(F.struct("received_at", "card_id", "deal_time", "station_id", "type")).alias("r")
+    fields = list(_COPY_FIELDS)
+    if parse_time:
+        raw = with_tap_time(raw.select("tap_id", *fields))
+        fields.append("tap_time")
+    first = F.min(F.struct(*fields)).alias("r")
     return raw.groupBy("tap_id").agg(first).select("tap_id", "r.*")
 
 
@@ -53,8 +62,7 @@ def failed_check(card_id: Column | str = "card_id", tap_time: Column | str = "ta
 
 def judged_taps(raw: DataFrame) -> DataFrame:
     """First copies with the parsed ``tap_time`` and the ``reason`` of rejection (null when valid)."""
-    firsts = first_copies(raw).withColumn("tap_time", parse_tap_time("deal_time"))
-    return firsts.withColumn("reason", failed_check())
+    return first_copies(raw, parse_time=True).withColumn("reason", failed_check())
 
 
 def clean_from_judged(judged: DataFrame) -> DataFrame:
@@ -99,8 +107,7 @@ def normalized_tap_times(raw: DataFrame) -> DataFrame:
     """
     t = F.col("tap_time")
     return (
-        first_copies(raw)
-        .select("tap_id", "deal_time", parse_tap_time("deal_time").alias("tap_time"))
+        first_copies(raw, parse_time=True)
         .select(
             "tap_id", "deal_time", "tap_time", F.to_date(t).alias("tap_date"),
             (F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)).cast("int").alias("second_of_day"),
@@ -115,14 +122,12 @@ def tap_quality_report(raw: DataFrame) -> DataFrame:
     up to the raw row count.  One aggregation over ``tap_id`` yields both the
     number of copies and the judged first copy.
     """
-    first = F.min(F.struct("received_at", "card_id", "deal_time", "station_id", "type")).alias("r")
-    per_tap = raw.groupBy("tap_id").agg(first, F.count(F.lit(1)).alias("copies"))
+    parsed = with_tap_time(raw.select("tap_id", *_COPY_FIELDS))
+    first = F.min(F.struct(*_COPY_FIELDS, "tap_time")).alias("r")
+    per_tap = parsed.groupBy("tap_id").agg(first, F.count(F.lit(1)).alias("copies"))
     judged = per_tap.select(
         "copies",
-        F.coalesce(
-            failed_check("r.card_id", parse_tap_time("r.deal_time"), "r.station_id", "r.type"),
-            F.lit("valid"),
-        ).alias("outcome"),
+        F.coalesce(failed_check("r.card_id", "r.tap_time", "r.station_id", "r.type"), F.lit("valid")).alias("outcome"),
     )
     outcomes = judged.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
     duplicates = judged.agg(F.sum(F.col("copies") - 1).alias("rows")).select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flowrank.functions.timeparse import bucket_label, bucket_minutes
 from flowrank.operators.measures import (
     average_daily_count,
+    check_periods,
     daily_average,
     expanded_count,
     join_in_out,
@@ -77,8 +78,7 @@ def od_bucket_cells(trips: DataFrame, size="hour", coverage: float = COVERAGE) -
 
 
 def _buckets_starting_in(periods, minutes: int) -> list[str]:
-    from flowrank.operators.measures import check_periods
-
+    """Labels of the buckets whose start lies inside one of the periods."""
     starts = set()
     for _, lo, hi in check_periods(periods):
         for start in range(0, 24 * 3600, minutes * 60):

@@ -24,7 +24,7 @@ from flowrank.plans import reports
 from flowrank.session import fresh_dir
 from flowrank.sources import taps as tap_src
 from flowrank.sources.calendar import calendar_by_date, load_calendar
-from flowrank.sources.sinks import read_back, write_report, write_table
+from flowrank.sources.sinks import path_exists, read_back, write_report, write_table
 from flowrank.sources.tables import read_table
 from flowrank.sources.tap_lines import (
     judged_tap_lines,
@@ -244,127 +244,138 @@ def unmatched_taps(spark: SparkSession, tables: str, entry: str = ENTRY, exit: s
 # ---------------------------------------------------------------- reports
 
 
-def _report(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str, order=None) -> DataFrame:
+def _over_trips(spark: SparkSession, tables: str, plan, out_dir: str | None, name: str, order=None) -> DataFrame:
+    """Run ``plan(trips, stations)`` over freshly paired trips, write its result and return it read back.
+
+    Clean taps are persisted for the run: the pairing first measures per-card
+    volume and then pairs, and the result is written once; the trips
+    themselves are not stored.
+    """
     out = _out(spark, out_dir, name)
-    write_report(df, out)
+    st = stations(spark, tables)
+    clean = clean_taps(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        trips = trip_ops.build_trips(clean, st, calendar(spark, tables))
+        df = plan(trips, st)
+        write_report(df, out)
+    finally:
+        clean.unpersist()
     back = read_back(spark, out, df)
     return back.orderBy(*order) if order else back
 
 
 def daily_flow(spark, tables, out_dir=None, coverage=COVERAGE, multiplier=NETWORK_MULTIPLIER):
     """Network passengers per day with its day type; written, ordered by date."""
-    trips = trips_table(spark, tables)
-    return _report(spark, reports.daily_flow(trips, coverage, multiplier), out_dir, "daily_flow", ["date"])
+    return _over_trips(spark, tables, lambda t, s: reports.daily_flow(t, coverage, multiplier), out_dir,
+                       "daily_flow", ["date"])
 
 
 def bucket_flow(spark, tables, out_dir=None, size="15min"):
     """Network passengers per time-of-day bucket, all dates pooled; written, ordered by bucket."""
-    trips = trips_table(spark, tables)
-    return _report(spark, reports.bucket_flow(trips, size), out_dir, "bucket_flow", ["bucket"])
+    return _over_trips(spark, tables, lambda t, s: reports.bucket_flow(t, size), out_dir, "bucket_flow", ["bucket"])
 
 
-def bucket_flow_by_date(spark, tables, size="15min"):
-    return reports.bucket_flow_by_date(trips_table(spark, tables), size)
+def bucket_flow_by_date(spark, tables, out_dir=None, size="15min"):
+    return _over_trips(spark, tables, lambda t, s: reports.bucket_flow_by_date(t, size), out_dir,
+                       "bucket_flow_by_date")
 
 
 def average_daily_flow(spark, tables, out_dir=None):
-    trips = trips_table(spark, tables)
-    return _report(spark, reports.average_daily_flow(trips), out_dir, "average_daily_flow")
+    return _over_trips(spark, tables, lambda t, s: reports.average_daily_flow(t), out_dir, "average_daily_flow")
 
 
 def top_od(spark, tables, out_dir=None, k=TOP_K):
-    trips = trips_table(spark, tables)
-    return _report(spark, reports.top_od(trips, k), out_dir, "top_od")
+    return _over_trips(spark, tables, lambda t, s: reports.top_od(t, k), out_dir, "top_od")
 
 
 def top_od_peak(spark, tables, out_dir=None, k=TOP_K):
-    trips = trips_table(spark, tables)
-    return _report(spark, reports.top_od_peak(trips, k, "hour", "all"), out_dir, "top_od_peak")
+    return _over_trips(spark, tables, lambda t, s: reports.top_od_peak(t, k, "hour", "all"), out_dir, "top_od_peak")
 
 
-def top_od_busiest_bucket(spark, tables, k=TOP_K):
-    return reports.top_od_peak(trips_table(spark, tables), k, "hour", "busiest")
+def top_od_busiest_bucket(spark, tables, out_dir=None, k=TOP_K):
+    return _over_trips(spark, tables, lambda t, s: reports.top_od_peak(t, k, "hour", "busiest"), out_dir,
+                       "top_od_busiest_bucket")
 
 
-def top_od_rush_buckets(spark, tables, k=TOP_K, periods=RUSH_PERIODS):
-    return reports.top_od_peak(trips_table(spark, tables), k, "hour", "rush", periods)
+def top_od_rush_buckets(spark, tables, out_dir=None, k=TOP_K, periods=RUSH_PERIODS):
+    return _over_trips(spark, tables, lambda t, s: reports.top_od_peak(t, k, "hour", "rush", periods), out_dir,
+                       "top_od_rush_buckets")
 
 
 def station_in_out(spark, tables, out_dir=None):
-    trips = trips_table(spark, tables)
-    df = reports.station_in_out(trips, "inner")
-    return _report(spark, df, out_dir, "station_in_out", [F.col("total_avg").desc(), "day_type", "station"])
+    return _over_trips(spark, tables, lambda t, s: reports.station_in_out(t, "inner"), out_dir, "station_in_out",
+                       [F.col("total_avg").desc(), "day_type", "station"])
 
 
-def station_in_out_full(spark, tables):
-    return reports.station_in_out(trips_table(spark, tables), "full")
+def station_in_out_full(spark, tables, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.station_in_out(t, "full"), out_dir, "station_in_out_full")
 
 
 def top_rush_stations(spark, tables, out_dir=None, k=TOP_K, periods=RUSH_PERIODS):
-    trips = trips_table(spark, tables)
-    return _report(spark, reports.top_rush_stations(trips, periods, k), out_dir, "top_rush_stations")
+    return _over_trips(spark, tables, lambda t, s: reports.top_rush_stations(t, periods, k), out_dir,
+                       "top_rush_stations")
 
 
 def zone_od(spark, tables, out_dir=None, level="district"):
-    trips = trips_table(spark, tables)
-    return _report(spark, reports.zone_od(trips, stations(spark, tables), level), out_dir, "zone_od")
+    return _over_trips(spark, tables, lambda t, s: reports.zone_od(t, s, level), out_dir, "zone_od")
 
 
 def zone_od_peak(spark, tables, out_dir=None, level="district", periods=RUSH_PERIODS):
-    trips = trips_table(spark, tables)
-    return _report(spark, reports.zone_od_peak(trips, stations(spark, tables), level, periods), out_dir,
-                   "zone_od_peak")
+    return _over_trips(spark, tables, lambda t, s: reports.zone_od_peak(t, s, level, periods), out_dir,
+                       "zone_od_peak")
 
 
 def zone_in_out(spark, tables, out_dir=None, level="district"):
-    trips = trips_table(spark, tables)
-    return _report(spark, reports.zone_in_out(trips, stations(spark, tables), level), out_dir, "zone_in_out")
+    return _over_trips(spark, tables, lambda t, s: reports.zone_in_out(t, s, level), out_dir, "zone_in_out")
 
 
 def zone_in_out_peak(spark, tables, out_dir=None, level="district", periods=RUSH_PERIODS):
-    trips = trips_table(spark, tables)
-    return _report(spark, reports.zone_in_out_peak(trips, stations(spark, tables), level, periods), out_dir,
-                   "zone_in_out_peak")
+    return _over_trips(spark, tables, lambda t, s: reports.zone_in_out_peak(t, s, level, periods), out_dir,
+                       "zone_in_out_peak")
 
 
-def traffic_zone_in_out(spark, tables):
-    return reports.zone_in_out(trips_table(spark, tables), stations(spark, tables), "traffic_zone")
+def traffic_zone_in_out(spark, tables, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.zone_in_out(t, s, "traffic_zone"), out_dir,
+                       "traffic_zone_in_out")
 
 
-def od_matrix_daily(spark, tables):
-    return reports.od_matrix_daily(trips_table(spark, tables))
+def od_matrix_daily(spark, tables, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.od_matrix_daily(t), out_dir, "od_matrix_daily")
 
 
-def line_daily_flow(spark, tables):
-    return reports.line_daily_flow(trips_table(spark, tables), stations(spark, tables))
+def line_daily_flow(spark, tables, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.line_daily_flow(t, s), out_dir, "line_daily_flow")
 
 
-def station_hourly_profile(spark, tables):
-    return reports.station_hourly_profile(trips_table(spark, tables))
+def station_hourly_profile(spark, tables, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.station_hourly_profile(t), out_dir,
+                       "station_hourly_profile")
 
 
-def trips_matching_days(spark, tables, pattern="2017-04-.*"):
-    return reports.trips_matching_days(trips_table(spark, tables), pattern)
+def trips_matching_days(spark, tables, pattern="2017-04-.*", out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.trips_matching_days(t, pattern), out_dir,
+                       "trips_matching_days")
 
 
-def rush_period_trips(spark, tables, periods=RUSH_PERIODS):
-    return reports.rush_period_trips(trips_table(spark, tables), periods)
+def rush_period_trips(spark, tables, periods=RUSH_PERIODS, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.rush_period_trips(t, periods), out_dir,
+                       "rush_period_trips")
 
 
-def trip_zones(spark, tables):
-    return reports.trip_zones(trips_table(spark, tables), stations(spark, tables))
+def trip_zones(spark, tables, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.trip_zones(t, s), out_dir, "trip_zones")
 
 
-def trip_durations(spark, tables):
-    return reports.trip_durations(trips_table(spark, tables))
+def trip_durations(spark, tables, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.trip_durations(t), out_dir, "trip_durations")
 
 
-def commute_pairs(spark, tables, min_trips=3):
-    return reports.commute_pairs(trips_table(spark, tables), min_trips)
+def commute_pairs(spark, tables, min_trips=3, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.commute_pairs(t, min_trips), out_dir, "commute_pairs")
 
 
-def frequent_riders(spark, tables, n=100):
-    return reports.frequent_riders(trips_table(spark, tables), n)
+def frequent_riders(spark, tables, n=100, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.frequent_riders(t, n), out_dir, "frequent_riders")
 
 
 # ---------------------------------------------------------------- estimates
@@ -377,23 +388,29 @@ def approx_duration_quantiles(spark, tables, accuracy: int = 10_000):
     shuffle carries summaries, not durations; each answer is a real duration
     whose rank is within ``n / accuracy`` of the exact one.
     """
-    trips = trips_table(spark, tables)
     q = F.percentile_approx("duration_s", [0.5, 0.9, 0.99], accuracy)
-    return trips.groupBy("origin_id").agg(F.count(F.lit(1)).alias("trips"), q.alias("_q")).select(
-        "origin_id", "trips", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p90_s"),
-        F.col("_q")[2].alias("p99_s"))
+
+    def plan(trips, _):
+        return trips.groupBy("origin_id").agg(F.count(F.lit(1)).alias("trips"), q.alias("_q")).select(
+            "origin_id", "trips", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p90_s"),
+            F.col("_q")[2].alias("p99_s"))
+
+    return _over_trips(spark, tables, plan, None, "approx_duration_quantiles")
 
 
 def approx_heavy_od_pairs(spark, tables, share: float = 0.005):
     """Station-code pairs carrying at least ``share`` of all trips, with their trip counts.
 
     Pair counts are a map-side combined aggregation whose output is bounded by
-    the square of the station count, so the counts are exact; the trip total is
-    one scalar aggregate over the stored trips.
+    the square of the station count, so the counts are exact.  They are
+    written once; the trip total is then one scalar aggregate over that small
+    table, and the share test a filter on it.
     """
-    trips = trips_table(spark, tables)
-    total = trips.count()
-    pairs = trips.groupBy("origin_id", "destination_id").agg(F.count(F.lit(1)).alias("est_trips"))
+    def plan(trips, _):
+        return trips.groupBy("origin_id", "destination_id").agg(F.count(F.lit(1)).alias("est_trips"))
+
+    pairs = _over_trips(spark, tables, plan, None, "od_pair_counts")
+    total = pairs.agg(F.sum("est_trips")).first()[0] or 0
     return pairs.where(F.col("est_trips") >= F.lit(share * total))
 
 
@@ -405,12 +422,14 @@ def sampled_daily_flow(spark, tables, fraction: float = 0.05, coverage=COVERAGE,
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
-    trips = trips_table(spark, tables)
     unit = F.pmod(F.xxhash64("card_id", "o_time"), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
-    sampled = trips.where(unit < F.lit(fraction))
-    counted = sampled.groupBy("day_type", "date").agg(F.count(F.lit(1)).alias("_m"))
     flow = (F.col("_m").cast("double") / F.lit(float(fraction)) / F.lit(float(coverage)) * F.lit(float(multiplier)))
-    return counted.select("day_type", "date", flow.cast("long").alias("flow"))
+
+    def plan(trips, _):
+        counted = trips.where(unit < F.lit(fraction)).groupBy("day_type", "date").agg(F.count(F.lit(1)).alias("_m"))
+        return counted.select("day_type", "date", flow.cast("long").alias("flow"))
+
+    return _over_trips(spark, tables, plan, None, "sampled_daily_flow")
 
 
 # ---------------------------------------------------------------- report runs
@@ -475,8 +494,9 @@ def run_report(spark: SparkSession, tables: str, report: str = "daily_flow", out
     df = report_frame(report, trips, stations(spark, tables), k, size, periods, level)
     out = _out(spark, out_dir, _BY_OLD_NAME.get(report, report))
     write_report(df, out, fmt)
-    return spark.read.format(fmt).schema(df.schema).options(header="true").load(out) if fmt == "csv" else \
-        read_back(spark, out, df)
+    if fmt == "csv":
+        return spark.read.schema(df.schema).option("header", "true").csv(out)
+    return read_back(spark, out, df)
 
 
 def all_reports_batch(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -486,9 +506,7 @@ def all_reports_batch(spark: SparkSession, tables: str, out_dir: str | None = No
     per report with the number of rows written.
     """
     out = _out(spark, out_dir, "all_reports")
-    from flowrank.streaming.store import _exists
-
-    taken = [name for name in REPORTS if _exists(spark, f"{out}/{name}")]
+    taken = [name for name in REPORTS if path_exists(spark, f"{out}/{name}")]
     if taken:
         raise FileExistsError(f"report folders already exist under {out}: {taken}")
     trips = trips_table(spark, tables)

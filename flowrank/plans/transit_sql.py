@@ -377,3 +377,57 @@ ON_TIME_ENTRIES_BY_QUARTER_HOUR = _over_taps("""
     GROUP BY ALL
 """)
 
+
+
+def _tap_time_sql(col: str) -> str:
+    """DuckDB expression parsing a tap time text column, as the jobs do."""
+    return rf"""try_strptime(CASE
+            WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN {col}
+            WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]+)?Z')
+                THEN substr({col}, 1, 10) || ' ' || substr({col}, 12, 8)
+            WHEN regexp_full_match({col}, '[0-9]{{14}}')
+                THEN substr({col}, 1, 4) || '-' || substr({col}, 5, 2) || '-' || substr({col}, 7, 2) || ' '
+                     || substr({col}, 9, 2) || ':' || substr({col}, 11, 2) || ':' || substr({col}, 13, 2)
+        END, '%Y-%m-%d %H:%M:%S')"""
+
+
+# Valid lines of the older gate feed, one per record number, in the clean tap layout.
+_LEGACY = rf""",
+line_parts AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM tap_lines WHERE line <> ''),
+line_fields AS (
+    SELECT file_name, line_no, nullif(f[1], '') AS record_no, nullif(f[2], '') AS card_id, nullif(f[4], '') AS type,
+           nullif(f[5], '') AS deal_time, nullif(f[6], '') AS line_name, nullif(f[7], '') AS station_name
+    FROM line_parts
+),
+station_names AS (SELECT line_name, station_name, min(station_id) AS station_id FROM stations GROUP BY ALL),
+line_parsed AS (
+    SELECT l.*, {_tap_time_sql('l.deal_time')} AS tap_time, n.station_id
+    FROM line_fields l
+    LEFT JOIN station_names n ON n.line_name = l.line_name AND n.station_name = l.station_name
+),
+line_valid AS (
+    SELECT *, row_number() OVER (PARTITION BY CAST(record_no AS BIGINT) ORDER BY file_name, line_no) AS pick
+    FROM line_parsed
+    WHERE coalesce(regexp_full_match(record_no, '[0-9]+'), false) AND try_cast(record_no AS BIGINT) IS NOT NULL
+      AND coalesce(regexp_full_match(card_id, '[0-9]{{9}}'), false)
+      AND coalesce(regexp_full_match(type, '[0-9]{{2}}'), false)
+      AND tap_time IS NOT NULL AND station_id IS NOT NULL
+),
+legacy_taps AS MATERIALIZED (
+    SELECT CAST(record_no AS BIGINT) AS record_no, card_id, tap_time, CAST(tap_time AS DATE) AS tap_date,
+           station_id, type, file_name, line_no
+    FROM line_valid WHERE pick = 1
+)"""
+
+INGEST_TAP_LINES = f"WITH {_BASE}{_LEGACY}\nSELECT * FROM legacy_taps"
+
+BUILD_TRIPS_ALL_FEEDS = "WITH " + (_BASE + _LEGACY + ",\nall_taps AS (\n"
+                                   "    SELECT card_id, tap_time, station_id, type, tap_id AS seq_id FROM clean_taps\n"
+                                   "    UNION ALL\n"
+                                   "    SELECT card_id, tap_time, station_id, type, record_no FROM legacy_taps\n)"
+                                   + _TRIPS[len(_BASE):]
+                                   .replace("FROM clean_taps WHERE type IN ('21', '22')",
+                                            "FROM all_taps WHERE type IN ('21', '22')")
+                                   .replace("station_id, tap_id)", "station_id, seq_id)")) + (
+    "\nSELECT card_id, o_time, d_time, origin_id, destination_id, origin, destination, date, day_type, bucket, "
+    "duration_s FROM trips")

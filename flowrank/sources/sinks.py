@@ -27,3 +27,11 @@ def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None =
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a written table with the column order and types of the frame that produced it."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)

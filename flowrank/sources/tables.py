@@ -8,6 +8,7 @@ types, so a changed upstream export fails fast instead of giving wrong counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Columns each job relies on, by table, with their Spark SQL types.
 REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
@@ -60,12 +61,13 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
 
     A large file written as one row group is read by a single task, which
     would then parse and pre-aggregate every row alone.  Such an under-split
-    scan is round-robin repartitioned; a scan of many files or row groups is
-    left as it is.
+    scan is hash-partitioned on a row id; a scan of many files or row groups is
+    left as it is.  A file scan yields rows in a fixed order, so the row id is
+    stable on retry and, unlike a round-robin repartition, needs no sort first.
     """
     slots = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.withColumn("_row", F.monotonically_increasing_id()).repartition(slots, "_row").drop("_row")
     return df
 
 

@@ -16,6 +16,8 @@ CASES = [
     ("duplicate_taps", J.duplicate_taps, S.DUPLICATE_TAPS),
     ("normalized_tap_times", J.normalized_tap_times, S.NORMALIZED_TAP_TIMES),
     ("split_tap_lines", J.split_tap_lines, S.SPLIT_TAP_LINES),
+    ("ingest_tap_lines", J.ingest_tap_lines, S.INGEST_TAP_LINES),
+    ("build_trips_all_feeds", J.build_trips_all_feeds, S.BUILD_TRIPS_ALL_FEEDS),
     ("load_calendar", J.load_calendar_job, S.LOAD_CALENDAR),
     ("date_day_types", J.date_day_types, S.DATE_DAY_TYPES),
     ("late_taps_report", J.late_taps_report, S.LATE_TAPS_REPORT),

@@ -55,6 +55,22 @@ def parse_tap_time(text: Column | str) -> Column:
     return tap_time_from_digits(tap_time_digits(text))
 
 
+def parse_time(text: Column | str, fmt: str | None = None) -> Column:
+    """Parse time text into a ``TIMESTAMP_NTZ``, null when it does not parse.
+
+    Without ``fmt`` the three tap-time layouts are accepted (see
+    :func:`parse_tap_time`).  With a datetime pattern such as
+    ``yyyy/MM/dd HH:mm`` the text is parsed by Spark's pattern parser; that path
+    resolves the reading in the session time zone before dropping the zone, so
+    run it with ``spark.sql.session.timeZone`` set to UTC (as
+    :func:`flowrank.session.build_session` does) to keep every wall-clock
+    reading unchanged.
+    """
+    if fmt is None:
+        return parse_tap_time(text)
+    return F.try_to_timestamp(_col(text), F.lit(fmt)).cast("timestamp_ntz")
+
+
 def with_tap_time(df: DataFrame, text_col: str = "deal_time", out_col: str = "tap_time") -> DataFrame:
     """Add the parsed tap time, checking the layout once per row (two projections)."""
     return (df.withColumn("_tap_digits", tap_time_digits(text_col))

@@ -1,6 +1,5 @@
 import datetime
 
-from pyspark.sql import functions as F
 
 from flowrank.functions.timeparse import bucket_label, parse_tap_time
 from flowrank.sources.calendar import load_calendar, with_day_type

@@ -2,7 +2,6 @@ import datetime
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from flowrank.operators.sequence import with_next
 from flowrank.operators.trips import sequenced_taps, trip_legs

@@ -58,36 +58,44 @@ def all_features_finite(features: Sequence[str] = FEATURES) -> Column:
     return cond
 
 
-def with_race_outcome(features: DataFrame, race: str = "race_id", rank: str = "rank",
-                      feature_cols: Sequence[str] = FEATURES) -> DataFrame:
-    """Attach each runner's race ``outcome``: the first failed race check, or ``valid``.
+def race_outcomes(features: DataFrame, race: str = "race_id", rank: str = "rank",
+                  feature_cols: Sequence[str] = FEATURES) -> DataFrame:
+    """One row per race: its number of runners and ``outcome``, the first failed check or ``valid``.
 
     A race is valid when every runner has a rank and finite features, it has
     at least three runners, and exactly one runner holds each of places 1-3.
     Checks run in the order null value, too few runners, tied place, missing
-    place.  Computed with one window per race, which also leaves the rows
-    partitioned by race for the fit.
+    place.  All checks are counts, so this is one aggregation with a map-side
+    combine: even a race with very many rows reaches the shuffle as one row
+    per map task.
     """
-    w = Window.partitionBy(race)
     row_ok = F.col(rank).isNotNull() & all_features_finite(feature_cols)
-    holders = [F.sum(F.when(F.col(rank) == p, 1).otherwise(0)).over(w) for p in (1, 2, 3)]
-    runners = F.count(F.lit(1)).over(w)
-    any_bad = F.max(F.when(row_ok, 0).otherwise(1)).over(w) == 1
+    per_race = features.groupBy(race).agg(
+        F.count(F.lit(1)).alias("runners"),
+        F.max(F.when(row_ok, 0).otherwise(1)).alias("_bad"),
+        *[F.count(F.when(F.col(rank) == p, 1)).alias(f"_holders{p}") for p in (1, 2, 3)],
+    )
+    holders = [F.col(f"_holders{p}") for p in (1, 2, 3)]
     outcome = (
-        F.when(any_bad, "null_value")
-        .when(runners < 3, "too_few_runners")
+        F.when(F.col("_bad") == 1, "null_value")
+        .when(F.col("runners") < 3, "too_few_runners")
         .when((holders[0] > 1) | (holders[1] > 1) | (holders[2] > 1), "tied_place")
         .when((holders[0] == 0) | (holders[1] == 0) | (holders[2] == 0), "missing_place")
         .otherwise("valid")
     )
-    return features.withColumn("outcome", outcome)
+    return per_race.select(race, "runners", outcome.alias("outcome"))
+
+
+def with_race_outcome(features: DataFrame, race: str = "race_id", rank: str = "rank",
+                      feature_cols: Sequence[str] = FEATURES) -> DataFrame:
+    """Attach each runner's race ``outcome`` (see :func:`race_outcomes`), joined back by race."""
+    return features.join(race_outcomes(features, race, rank, feature_cols).select(race, "outcome"), race)
 
 
 def race_validation_report(features: DataFrame, race: str = "race_id") -> DataFrame:
     """Races and runners per outcome, counted before any fit."""
-    judged = with_race_outcome(features, race)
-    per_race = judged.groupBy(race, "outcome").agg(F.count(F.lit(1)).alias("runners"))
-    return per_race.groupBy("outcome").agg(F.count(F.lit(1)).alias("races"), F.sum("runners").alias("runners"))
+    return race_outcomes(features, race).groupBy("outcome").agg(
+        F.count(F.lit(1)).alias("races"), F.sum("runners").alias("runners"))
 
 
 def valid_runners(features: DataFrame, race: str = "race_id", feature_cols: Sequence[str] = FEATURES) -> DataFrame:

@@ -6,7 +6,7 @@ large share of all taps, so keys heavier than ``rows_per_chunk`` are cut into
 consecutive time chunks of about that many rows:
 
 1. one aggregation counts rows per key and finds the time span of each heavy
-   key (the only extra pass);
+   key (the only extra pass; skipped when the whole input fits the budget);
 2. rows of heavy keys get a chunk number that grows with the time column, so
    each chunk is a contiguous run of the key's order;
 3. ``lead`` runs over ``(key, chunk)`` windows, spreading a heavy key over many
@@ -49,6 +49,11 @@ def with_next(df: DataFrame, key: str, time_col: str, order: Sequence[str], carr
     if not order or order[0] != time_col:
         raise ValueError("the first order column must be the time column")
     carry_struct = F.struct(*[F.col(c) for c in carry])
+    plain = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
+
+    # No key can hold more rows than the whole input, so a small input needs no split.
+    if df.count() <= rows_per_chunk:
+        return df.withColumn(next_col, F.lead(carry_struct).over(plain))
 
     stats = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -65,8 +70,7 @@ def with_next(df: DataFrame, key: str, time_col: str, order: Sequence[str], carr
     heavy_keys = summary["keys"] or 0
 
     if heavy_keys == 0:
-        w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
-        return df.withColumn(next_col, F.lead(carry_struct).over(w))
+        return df.withColumn(next_col, F.lead(carry_struct).over(plain))
 
     heavy_chunks = summary["chunks"] or 0
     side = F.broadcast(heavy) if heavy_chunks <= max_broadcast_chunks else heavy

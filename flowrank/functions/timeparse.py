@@ -83,6 +83,27 @@ def second_of_day(ts: Column | str) -> Column:
     return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
 
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a wall-clock timestamp, without any time zone.
+
+    Built from the date and the time of day of a ``TIMESTAMP_NTZ``, so the
+    result never passes through the session time zone (a zone with daylight
+    saving would otherwise shift readings near its transitions).
+    """
+    t = _col(ts)
+    return F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400 + second_of_day(t)
+
+
+def from_epoch_seconds(seconds: Column | str) -> Column:
+    """The ``TIMESTAMP_NTZ`` that many whole seconds after 1970-01-01 00:00:00, without any time zone."""
+    s = _col(seconds).cast("bigint")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(s / 86400).cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.floor(F.pmod(s, 86400) / 3600).cast("int"), F.floor(F.pmod(s, 3600) / 60).cast("int"),
+        F.pmod(s, 60).cast("int"))
+
+
 def clock_seconds(hhmmss: str) -> int:
     """Seconds since midnight of an ``HH:mm:ss`` (or ``HH:mm``) text."""
     parts = [int(p) for p in hhmmss.split(":")]

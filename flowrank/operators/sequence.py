@@ -27,14 +27,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowrank.functions.timeparse import epoch_seconds
+
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 DEFAULT_MAX_BROADCAST_CHUNKS = 1_000_000
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 
 def _seconds(col: str):
-    return F.expr(f"timestampdiff(SECOND, {_EPOCH}, CAST(`{col}` AS TIMESTAMP_NTZ))")
+    return epoch_seconds(F.col(col))
 
 
 def with_next(df: DataFrame, key: str, time_col: str, order: Sequence[str], carry: Sequence[str],

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowrank.functions.timeparse import bucket_label
+from flowrank.functions.timeparse import bucket_label, epoch_seconds
 from flowrank.operators.sequence import DEFAULT_ROWS_PER_CHUNK, with_next
 from flowrank.params import BUCKET_MINUTES, ENTRY, EXIT
 from flowrank.sources.calendar import with_day_type
@@ -59,7 +59,7 @@ def label_trips(legs: DataFrame, stations: DataFrame, calendar: DataFrame,
                 bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Add names, date, day type, bucket and duration to bare trips."""
     out = legs.withColumn("date", F.to_date("o_time")).withColumn(
-        "duration_s", F.expr("timestampdiff(SECOND, o_time, d_time)").cast("bigint")
+        "duration_s", epoch_seconds("d_time") - epoch_seconds("o_time")
     ).withColumn("bucket", bucket_label("o_time", bucket_minutes))
     out = with_station_names(out, stations)
     out = with_day_type(out, calendar, "date", "day_type")

@@ -62,3 +62,20 @@ def test_calendar_line_rules(spark):
     days = spark.createDataFrame([(datetime.date(2017, 4, d),) for d in (1, 3, 4, 5, 6, 7, 9)], "date date")
     typed = {r["date"].day: r["day_type"] for r in with_day_type(days, load_calendar(df)).collect()}
     assert typed == {1: "weekday", 3: "holiday", 4: "holiday", 5: "-1", 6: "weekday", 7: "-1", 9: "-1"}
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    from flowrank.functions.timeparse import epoch_seconds, from_epoch_seconds
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York; wall-clock arithmetic must not care.
+        df = spark.createDataFrame([(datetime.datetime(2017, 3, 12, 1, 59), datetime.datetime(2017, 3, 12, 2, 30))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        row = df.select((epoch_seconds("b") - epoch_seconds("a")).alias("d"),
+                        from_epoch_seconds(epoch_seconds("b")).alias("back")).first()
+        assert row["d"] == 31 * 60
+        assert row["back"] == datetime.datetime(2017, 3, 12, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -1,4 +1,4 @@
-"""Reference SQL of the ranking-model jobs, for checking them with DuckDB.
+"""SQL restatements of the ranking-model jobs, for checking them with DuckDB.
 
 Each constant is a complete DuckDB query over the ``runners`` table
 registered as a view.  The totals are restated at β = 0, where the risk-set

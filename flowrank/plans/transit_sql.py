@@ -1,4 +1,4 @@
-"""Reference SQL of the transit jobs, for checking them with DuckDB.
+"""SQL restatements of the transit jobs, for checking them with DuckDB.
 
 Each constant is a complete DuckDB query over the raw tables registered as
 views under their own names (``taps``, ``tap_lines``, ``stations``,

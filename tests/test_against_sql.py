@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same small tables."""
+"""Each job against its SQL restatement, run by DuckDB over the same small tables."""
 
 import os
 

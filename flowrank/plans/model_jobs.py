@@ -296,9 +296,11 @@ def probit_newton_fit(rows: DataFrame, feature_cols: Sequence[str] = FEATURES, i
                       tol: float = 1e-9, max_iter: int = 60, max_norm: float = 1e6) -> list[float]:
     """Maximise Σ log p(winner) under the probit model by Newton steps with step halving.
 
-    Each step evaluates the analytic gradient at β and at β ± ε along every
-    coordinate in one pass (a central-difference Hessian).  Raises
-    :class:`NoMaximumError` when the coefficients run off or do not settle.
+    Each step evaluates the analytic gradient at β and at β + ε along every
+    coordinate in one pass (a forward-difference Hessian).  The Hessian only
+    steers the steps; the fixed point is where the exact gradient vanishes.
+    Raises :class:`NoMaximumError` when the coefficients run off or do not
+    settle.
     """
     from flowrank.operators.probit import winner_totals
 
@@ -308,8 +310,8 @@ def probit_newton_fit(rows: DataFrame, feature_cols: Sequence[str] = FEATURES, i
     step = np.zeros(k)
     scale = 1.0
     for _ in range(max_iter):
-        eps = 1e-5 * np.maximum(1.0, np.abs(beta))
-        trial = np.vstack([beta, beta + np.diag(eps), beta - np.diag(eps)])
+        eps = 1e-6 * np.maximum(1.0, np.abs(beta))
+        trial = np.vstack([beta, beta + np.diag(eps)])
         ll, grad = winner_totals(rows, trial, feature_cols)
         if base_ll is not None and ll[0] < base_ll - 1e-12 * abs(base_ll) and scale > 1e-6:
             scale /= 2.0
@@ -317,7 +319,7 @@ def probit_newton_fit(rows: DataFrame, feature_cols: Sequence[str] = FEATURES, i
             continue
         base_ll = ll[0]
         g = grad[0]
-        hess = (grad[1:k + 1] - grad[k + 1:]) / (2.0 * eps[:, None])
+        hess = (grad[1:] - grad[0]) / eps[:, None]
         hess = 0.5 * (hess + hess.T)
         try:
             step = np.linalg.solve(-hess, g)

@@ -68,3 +68,39 @@ def test_winner_gradient_matches_finite_differences():
         up, _ = winner_terms(x, ids, winner, beta + e)
         down, _ = winner_terms(x, ids, winner, beta - e)
         assert grad[k] == pytest.approx((up - down) / 2e-6, rel=1e-6, abs=1e-8)
+
+
+def test_spark_fit_maximises_the_brute_force_likelihood(spark):
+    from flowrank.operators.probit import prepare_winner_rows
+    from flowrank.plans.model_jobs import probit_newton_fit
+
+    rng = np.random.default_rng(11)
+    rows, races = [], []
+    runner = 0
+    for race in range(40):
+        n = int(rng.integers(3, 8))
+        x = rng.normal(size=(n, 2))
+        u = x @ np.array([0.8, -0.5]) + rng.normal(size=n)
+        order = np.argsort(-u)
+        ranks = np.empty(n, dtype=int)
+        ranks[order] = np.arange(1, n + 1)
+        for i in range(n):
+            rows.append((runner, race, int(ranks[i]), float(x[i, 0]), float(x[i, 1])))
+            runner += 1
+        races.append((x, int(order[0])))
+    df = spark.createDataFrame(rows, "runner_id bigint, race_id bigint, rank int, x1 double, x2 double")
+    fit_rows = prepare_winner_rows(df, feature_cols=["x1", "x2"])
+    try:
+        beta = np.array(probit_newton_fit(fit_rows, feature_cols=["x1", "x2"]))
+    finally:
+        fit_rows.unpersist()
+
+    def loglik(b):
+        return sum(math.log(_brute_force(x @ b)[w]) for x, w in races)
+
+    best = loglik(beta)
+    for k in range(2):
+        step = np.zeros(2)
+        step[k] = 1e-3
+        assert best >= loglik(beta + step) - 1e-9
+        assert best >= loglik(beta - step) - 1e-9

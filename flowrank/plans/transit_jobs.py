@@ -149,13 +149,32 @@ def taps_by_station_day(spark: SparkSession, tables: str, entry: str = ENTRY, ex
     )
 
 
-def station_transition_counts(spark: SparkSession, tables: str) -> DataFrame:
+def _over_clean(spark: SparkSession, tables: str, plan, out_dir: str | None, name: str) -> DataFrame:
+    """Run ``plan(clean_taps)`` with the clean taps persisted, write its result and return it read back.
+
+    Pairing measures per-card volume before it pairs, so both passes read the
+    same de-duplicated taps.
+    """
+    out = _out(spark, out_dir, name)
+    clean = clean_taps(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        df = plan(clean)
+        write_report(df, out)
+    finally:
+        clean.unpersist()
+    return read_back(spark, out, df)
+
+
+def station_transition_counts(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """How often a card's tap at one station is followed by its next tap at another, over all tap kinds."""
-    clean = clean_taps(spark, tables).select("card_id", "tap_time", "tap_id", "station_id")
-    seq = with_next(clean, key="card_id", time_col="tap_time", order=["tap_time", "tap_id"], carry=["station_id"])
-    return seq.where(F.col("next").isNotNull()).groupBy(
-        F.col("station_id").alias("from_station_id"), F.col("next.station_id").alias("to_station_id")
-    ).agg(F.count(F.lit(1)).alias("pairs"))
+    def plan(clean):
+        taps = clean.select("card_id", "tap_time", "tap_id", "station_id")
+        seq = with_next(taps, key="card_id", time_col="tap_time", order=["tap_time", "tap_id"], carry=["station_id"])
+        return seq.where(F.col("next").isNotNull()).groupBy(
+            F.col("station_id").alias("from_station_id"), F.col("next.station_id").alias("to_station_id")
+        ).agg(F.count(F.lit(1)).alias("pairs"))
+
+    return _over_clean(spark, tables, plan, out_dir, "station_transition_counts")
 
 
 def approx_distinct_riders(spark: SparkSession, tables: str, relative_error: float = 0.01,
@@ -210,7 +229,8 @@ def build_trips_all_feeds(spark: SparkSession, tables: str, out_dir: str | None
     return read_back(spark, f"{out}/trips", trips)
 
 
-def unmatched_taps(spark: SparkSession, tables: str, entry: str = ENTRY, exit: str = EXIT) -> DataFrame:
+def unmatched_taps(spark: SparkSession, tables: str, entry: str = ENTRY, exit: str = EXIT,
+                   out_dir: str | None = None) -> DataFrame:
     """Clean entry and exit taps that belong to no trip, per date, station code and kind.
 
     A tap is matched when it is the entry or the exit of a trip.  Matched taps
@@ -218,7 +238,11 @@ def unmatched_taps(spark: SparkSession, tables: str, entry: str = ENTRY, exit: s
     before it is an entry, which the pairing gives as the entry's ``next``), so
     no join back to the taps is needed.
     """
-    seq = trip_ops.sequenced_taps(clean_taps(spark, tables), entry, exit)
+    return _over_clean(spark, tables, lambda clean: _unmatched(clean, entry, exit), out_dir, "unmatched_taps")
+
+
+def _unmatched(clean: DataFrame, entry: str, exit: str) -> DataFrame:
+    seq = trip_ops.sequenced_taps(clean, entry, exit)
     starts_trip = (F.col("type") == entry) & (F.col("next.type") == exit)
     marked = seq.select(
         F.to_date("tap_time").alias("tap_date"), "station_id", "type",

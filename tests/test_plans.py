@@ -33,3 +33,22 @@ def test_only_small_masters_are_broadcast(spark, small_tables):
     assert plan.count("BroadcastExchange") <= 3
     assert "taps.parquet" not in "".join(part.split("BroadcastExchange")[1][:400]
                                          for part in plan.split("\n") if "BroadcastExchange" in part)
+
+
+def test_heavy_cards_are_split_across_tasks(spark):
+    import datetime
+
+    from flowrank.operators.sequence import with_next
+
+    start = datetime.datetime(2017, 4, 1)
+    rows = [(i, "heavy" if i % 4 else f"card{i}", start + datetime.timedelta(minutes=i), "S1") for i in range(400)]
+    df = spark.createDataFrame(rows, "tap_id bigint, card_id string, tap_time timestamp_ntz, station_id string")
+    out = with_next(df, "card_id", "tap_time", ["tap_time", "tap_id"], ["tap_id"], rows_per_chunk=50)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # the heavy-card table is small and broadcast; the pairing window runs per (card, chunk)
+    assert "BroadcastHashJoin" in plan
+    assert "_chunk" in plan.split("Window")[1]
+    got = {r["tap_id"]: (r["next"]["tap_id"] if r["next"] else None) for r in out.collect()}
+    heavy = [i for i in range(400) if i % 4]
+    assert all(got[a] == b for a, b in zip(heavy, heavy[1:]))
+    assert got[heavy[-1]] is None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, huffman, language, packing, quality, toxicity, url_filter
+from . import decontamination, huffman, jaccard, language, line_dedup, packing, quality, toxicity, url_filter
 from .frames import crc_bucket, read_documents, stored
 from .tokens import default_tokenizer_file
 
@@ -65,3 +65,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     statistics = stored(quality.text_statistics(read_documents(spark, tables_dir)), "text-statistics")
     rules = quality.fit_rules(statistics.where(~held_out).join(_labels(spark, tables_dir, "quality"), "doc_id"))
     return statistics.select("doc_id", held_out.alias("held_out"), rules.score().alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one repeats."""
+    return line_dedup.deduplicate_lines(read_documents(spark, tables_dir)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return jaccard.near_duplicates(read_documents(spark, tables_dir))

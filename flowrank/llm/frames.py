@@ -52,3 +52,11 @@ def bounded_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
     if rows <= limit:
         return df
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(1_000_000 * limit / rows))
+
+
+def small_enough(df: DataFrame, limit: int) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``limit`` rows; a larger one is joined by a shuffle.
+
+    ``df`` is counted, so it should be a stored table of narrow rows.
+    """
+    return F.broadcast(df) if df.count() <= limit else df

@@ -31,7 +31,8 @@ from .words import SPACED, Texts, mix, shingles, split_words, text_slices
 
 SHINGLE_WORDS = 5
 THRESHOLD = 80
-SHINGLES_PER_FRAGMENT = 4_000_000
+SHINGLES_PER_FRAGMENT = 2_000_000
+SETS_PER_BUCKET = 20_000
 OVERLAP_FRAGMENTS = 8
 
 
@@ -70,12 +71,13 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 _FRAGMENT_SCHEMA = "fragment int, tokens binary, sets binary, counts binary, known_sets binary, known_counts binary"
 
 
-def shared_counts(docs: DataFrame, fragments: int, size: int = SHINGLE_WORDS) -> DataFrame:
+def shared_counts(docs: DataFrame, fragments: int, buckets: int, size: int = SHINGLE_WORDS) -> DataFrame:
     """``set_id, shared``: at least how many of a set's shingles occur in some other set.
 
     A shingle that several sets of one batch hold is counted there and sent on
     once, so a shingle found in most documents stays small.  The count may be too
-    high, for sets met in several batches, but never too low.
+    high, for sets met in several batches, but never too low.  Each fragment sends
+    its counts on in ``buckets`` packed rows, not in one row for each set.
     """
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -130,11 +132,20 @@ def shared_counts(docs: DataFrame, fragments: int, size: int = SHINGLE_WORDS) ->
         shared = owner[np.repeat(widths > 1, widths)]
         sets, counts = np.unique(shared[shared != 0], return_counts=True)
         sets, counts = np.concatenate([sets, flat("known_sets", "<u8")]), np.concatenate([counts, flat("known_counts", "<u4")])
+        bucket = ((sets >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        found, starts = np.unique(bucket[order], return_index=True)
+        packed = [[x[order][a:b].astype(kind).tobytes() for a, b in zip(starts, [*starts[1:], len(order)], strict=True)] for x, kind in ((sets, "<u8"), (counts, "<u4"))]
+        return pa.table({"bucket": found, "sets": pa.array(packed[0], pa.binary()), "counts": pa.array(packed[1], pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        sets, counts = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("sets", "<u8"), ("counts", "<u4")))
         total, which = np.unique(sets, return_inverse=True)
         return pa.table({"set_id": total.view(np.int64), "shared": np.bincount(which, weights=counts, minlength=len(total)).astype(np.int64)})
 
     parts = map_batches(docs.select("text"), work, _FRAGMENT_SCHEMA)
-    return parts.groupBy("fragment").applyInArrow(count, "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    counted = parts.groupBy("fragment").applyInArrow(count, "bucket long, sets binary, counts binary")
+    return counted.groupBy("bucket").applyInArrow(add, "set_id long, shared long")
 
 
 def _fragmented(docs: DataFrame, size: int) -> DataFrame:
@@ -210,10 +221,10 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, size: int = SHI
     text or one without words has none and links with nothing.
     """
     sets = stored(shingle_sets(docs, size), "shingle-sets")
-    total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    fragments = max(1, int(total // SHINGLES_PER_FRAGMENT))
+    rows, total = sets.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    fragments, buckets = max(1, int(total // SHINGLES_PER_FRAGMENT)), max(1, rows // SETS_PER_BUCKET)
     distinct = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.count("*").alias("copies"))
-    left = distinct.join(shared_counts(docs, fragments, size), "set_id").where(F.col("shared") * 100 >= F.col("n") * threshold)
+    left = distinct.join(shared_counts(docs, fragments, buckets, size), "set_id").where(F.col("shared") * 100 >= F.col("n") * threshold)
     groups = linked_sets(docs, stored(left.select("doc_id", "n"), "near-sets"), threshold, size)
     # Only sets with copies or links need a look-up; every other document stands alone.
     moved = (distinct.join(groups, distinct["doc_id"] == groups["id"], "left").where("copies > 1 or component is not null")

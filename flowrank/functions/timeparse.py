@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 TAP_TIME_FORMS = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
     r"|[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z"
-    r"|[0-9]{14})$"
+    r"|[0-9]{14})\z"
 )
 
 

@@ -124,6 +124,20 @@ def diagonal_steps(rows: DataFrame, steps: int = FIT_STEPS, init: Sequence[float
     return trace
 
 
+def require_maximum(start: np.ndarray, end: np.ndarray, least: float = 1e-7) -> None:
+    """Raise :class:`NoMaximumError` if information present at zero has vanished where the fit stopped.
+
+    Along such a direction the likelihood still rises, only too little to be
+    seen in double precision.  A direction without information from the start
+    is flat and does no harm.
+    """
+    values, vectors = np.linalg.eigh(start)
+    informed = values > 1e-12 * max(values.max(), 0.0)
+    scaled = vectors[:, informed] / np.sqrt(values[informed])
+    if informed.any() and np.linalg.eigvalsh(scaled.T @ end @ scaled).min() < least:
+        raise NoMaximumError("the likelihood keeps rising along a direction: it has no finite maximiser")
+
+
 def newton_fit(rows: DataFrame, init: Sequence[float] | None = None, tol: float = 1e-10, max_iter: int = 100,
                max_norm: float = 1e8, feature_cols: Sequence[str] = FEATURES) -> list[float]:
     """Maximise the log-likelihood with full Newton steps and step halving.
@@ -133,6 +147,7 @@ def newton_fit(rows: DataFrame, init: Sequence[float] | None = None, tol: float
     """
     beta = np.array(_beta(init, len(feature_cols)))
     t = ranking.stage_totals(rows, beta.tolist(), feature_cols, cross=True)
+    at_zero = t if not beta.any() else ranking.stage_totals(rows, [0.0] * len(beta), feature_cols, cross=True)
     for _ in range(max_iter):
         grad = np.array(t["observed"]) - np.array(t["expected"])
         info = np.array(t["information_matrix"])
@@ -154,6 +169,7 @@ def newton_fit(rows: DataFrame, init: Sequence[float] | None = None, tol: float
         if np.linalg.norm(beta) > max_norm:
             raise NoMaximumError("coefficients diverge: the likelihood has no finite maximiser")
         if moved <= tol * (1.0 + np.max(np.abs(beta))):
+            require_maximum(np.array(at_zero["information_matrix"]), np.array(t["information_matrix"]))
             return beta.tolist()
     raise NoMaximumError(f"no convergence in {max_iter} Newton steps")
 
@@ -241,13 +257,15 @@ def _race_picks(valid: DataFrame, beta: Sequence[float]) -> DataFrame:
     return scored.groupBy("race_id").agg(
         F.max(F.struct(F.col("_u"), (-F.col("runner_id")).alias("neg_id"), F.col("p_win"))).alias("_pick"),
         F.max(F.when(F.col("rank") == 1, F.col("runner_id"))).alias("winner_runner_id"),
-        F.max(F.when(F.col("rank") == 1, F.col("p_win"))).alias("winner_p_win"),
+        F.max(F.when(F.col("rank") == 1, F.col("_u"))).alias("_winner_u"),
         F.count(F.lit(1)).alias("runners"),
     ).select(
         "race_id",
         (-F.col("_pick.neg_id")).alias("pick_runner_id"),
         F.col("_pick.p_win").alias("pick_p_win"),
-        "winner_runner_id", "winner_p_win", "runners",
+        "winner_runner_id", "runners",
+        # Measured from the favourite, whose chance is at least 1 / runners, so it never underflows.
+        (F.col("_winner_u") - F.col("_pick._u") + F.log("_pick.p_win")).alias("winner_log_p"),
     ).withColumn("hit", F.col("pick_runner_id") == F.col("winner_runner_id"))
 
 
@@ -279,7 +297,7 @@ def holdout_evaluation(spark: SparkSession, tables: str, split_date: int = 20120
     picks = _race_picks(test, beta)
     test_stats = picks.agg(
         F.count(F.lit(1)).alias("test_races"),
-        F.sum(F.log("winner_p_win")).alias("test_log_likelihood"),
+        F.sum("winner_log_p").alias("test_log_likelihood"),
         F.avg(F.col("hit").cast("double")).alias("top_pick_accuracy"),
         F.avg(1.0 / F.col("runners")).alias("chance_accuracy"),
     )
@@ -307,6 +325,7 @@ def probit_newton_fit(rows: DataFrame, feature_cols: Sequence[str] = FEATURES, i
     k = len(feature_cols)
     beta = np.array(_beta(init, k))
     base_ll = None
+    at_start = None
     step = np.zeros(k)
     scale = 1.0
     for _ in range(max_iter):
@@ -321,6 +340,8 @@ def probit_newton_fit(rows: DataFrame, feature_cols: Sequence[str] = FEATURES, i
         g = grad[0]
         hess = (grad[1:] - grad[0]) / eps[:, None]
         hess = 0.5 * (hess + hess.T)
+        if at_start is None:
+            at_start = -hess
         try:
             step = np.linalg.solve(-hess, g)
         except np.linalg.LinAlgError:
@@ -332,6 +353,7 @@ def probit_newton_fit(rows: DataFrame, feature_cols: Sequence[str] = FEATURES, i
         if np.linalg.norm(beta) > max_norm:
             raise NoMaximumError("probit coefficients diverge: the likelihood has no finite maximiser")
         if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(beta))):
+            require_maximum(at_start, -hess)
             return beta.tolist()
     raise NoMaximumError(f"probit fit did not converge in {max_iter} steps")
 

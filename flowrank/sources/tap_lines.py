@@ -43,10 +43,10 @@ def judged_tap_lines(lines: DataFrame, stations: DataFrame) -> DataFrame:
         "left",
     )
     reason = (
-        F.when(~F.coalesce(F.col("record_no").rlike(r"^[0-9]+$"), F.lit(False))
+        F.when(~F.coalesce(F.col("record_no").rlike(r"^[0-9]+\z"), F.lit(False))
               | F.col("record_no").try_cast("bigint").isNull(), F.lit("bad_record_no"))
-        .when(~F.coalesce(F.col("card_id").rlike(r"^[0-9]{9}$"), F.lit(False)), F.lit("bad_card"))
-        .when(~F.coalesce(F.col("type").rlike(r"^[0-9]{2}$"), F.lit(False)), F.lit("bad_type"))
+        .when(~F.coalesce(F.col("card_id").rlike(r"^[0-9]{9}\z"), F.lit(False)), F.lit("bad_card"))
+        .when(~F.coalesce(F.col("type").rlike(r"^[0-9]{2}\z"), F.lit(False)), F.lit("bad_type"))
         .when(F.col("tap_time").isNull(), F.lit("bad_time"))
         .when(F.col("_station_id").isNull(), F.lit("unknown_station"))
     )

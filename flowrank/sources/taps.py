@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from flowrank.functions.timeparse import with_tap_time
 
-NINE_DIGITS = r"^[0-9]{9}$"
-TWO_DIGITS = r"^[0-9]{2}$"
+NINE_DIGITS = r"^[0-9]{9}\z"
+TWO_DIGITS = r"^[0-9]{2}\z"
 
 # Quarantine reasons, in the order the checks run.
 REASONS = ("bad_card", "bad_time", "bad_station", "bad_type")

@@ -2,22 +2,18 @@
 
 A plain ``lead`` over ``Window.partitionBy(key)`` sends every row of a key to
 one task.  One card of a transit network (a staff or test card) can hold a
-large share of all taps, so keys heavier than ``rows_per_chunk`` are cut into
-consecutive time chunks of about that many rows:
-
-1. one aggregation counts rows per key and finds the time span of each heavy
-   key (the only extra pass; skipped when the whole input fits the budget);
-2. rows of heavy keys get a chunk number that grows with the time column, so
-   each chunk is a contiguous run of the key's order;
-3. ``lead`` runs over ``(key, chunk)`` windows, spreading a heavy key over many
-   tasks;
-4. the last row of a chunk takes the first row of the key's next non-empty
-   chunk, found by one small aggregation over the heavy chunks only.
-
-Light keys have a single chunk and skip steps 2 and 4 entirely.  The table of
-heavy keys has at most ``rows / rows_per_chunk`` rows; it is broadcast only
-when its measured chunk count is within ``max_broadcast_chunks``, and joined by
-a shuffle otherwise.
+large share of all taps, so the window runs over chunks of a key instead:
+
+1. rows are counted per key; keys with more than ``rows_per_chunk`` rows are
+   counted per second as well, and cut wherever the running count passes a
+   multiple of ``rows_per_chunk``.  However the rows bunch in time, a chunk
+   exceeds that number by at most one second's rows;
+2. the chunks are stored by key and hour, so a row finds its own among the few
+   of its hour.  The stored table's size tells Spark how to join it;
+3. the rows of a chunk's first second also visit the chunk before it, where
+   the last row finds its successor, and are dropped again after the window.
+
+Keys below the limit are one chunk.  The plan is the same for every input.
 """
 
 from __future__ import annotations
@@ -28,18 +24,50 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowrank.functions.timeparse import epoch_seconds
+from flowrank.session import fresh_dir
+from flowrank.sources.sinks import read_back, write_table
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
-DEFAULT_MAX_BROADCAST_CHUNKS = 1_000_000
 
 
-def _seconds(col: str):
-    return epoch_seconds(F.col(col))
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    path = fresh_dir(df.sparkSession, label)
+    write_table(df, path)
+    return read_back(df.sparkSession, path, df)
+
+
+def _hour(seconds: str):
+    return F.floor(F.col(seconds) / 3600)
+
+
+def heavy_key_chunks(df: DataFrame, key: str, time_col: str, rows_per_chunk: int) -> DataFrame:
+    """``key, _hour, _chunks``: the chunks ``(start, number)`` of each heavy key that reach into an hour.
+
+    Chunks of a key are numbered from 1 in order of time.
+    """
+    rows = df.select(key, epoch_seconds(F.col(time_col)).alias("_sec"))
+    heavy = _stored(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk).select(key),
+                    "heavy_keys")
+    seconds = rows.where(F.col("_sec").isNotNull()).join(heavy, key, "left_semi").groupBy(
+        key, _hour("_sec").alias("_hour"), "_sec").agg(F.count(F.lit(1)).alias("_n"))
+
+    # Running counts first over the hours of a key, then within each hour, so no task orders all seconds of a key.
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    hours = seconds.groupBy(key, "_hour").agg(F.sum("_n").alias("_in_hour")).select(
+        key, "_hour", F.sum("_in_hour").over(earlier.partitionBy(key).orderBy("_hour")).alias("_before_hour"))
+    in_hour = F.sum("_n").over(earlier.partitionBy(key, "_hour").orderBy("_sec"))
+    ahead = F.coalesce("_before_hour", F.lit(0)) + F.coalesce("_in_hour", F.lit(0))
+    cut = seconds.withColumn("_in_hour", in_hour).join(hours, [key, "_hour"]).groupBy(
+        key, F.floor(ahead / rows_per_chunk).alias("_part")).agg(F.min("_sec").alias("_start"), F.max("_sec").alias("_end"))
+
+    numbered = cut.withColumn("_number", F.row_number().over(Window.partitionBy(key).orderBy("_start")))
+    chunks = numbered.select(key, F.explode(F.sequence(_hour("_start"), _hour("_end"))).alias("_hour"),
+                             F.struct(F.col("_start").alias("start"), F.col("_number").alias("number")).alias("_chunk"))
+    return _stored(chunks.groupBy(key, "_hour").agg(F.collect_list("_chunk").alias("_chunks")), "key_chunks")
 
 
 def with_next(df: DataFrame, key: str, time_col: str, order: Sequence[str], carry: Sequence[str],
-              next_col: str = "next", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-              max_broadcast_chunks: int = DEFAULT_MAX_BROADCAST_CHUNKS) -> DataFrame:
+              next_col: str = "next", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Add ``next_col``, a struct of the ``carry`` columns of the next row of the same ``key``.
 
     Rows are ordered by the ``order`` columns, all ascending, whose first
@@ -48,56 +76,16 @@ def with_next(df: DataFrame, key: str, time_col: str, order: Sequence[str], carr
     """
     if not order or order[0] != time_col:
         raise ValueError("the first order column must be the time column")
-    carry_struct = F.struct(*[F.col(c) for c in carry])
-    plain = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
-
-    # No key can hold more rows than the whole input, so a small input needs no split.
-    if df.count() <= rows_per_chunk:
-        return df.withColumn(next_col, F.lead(carry_struct).over(plain))
-
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(_seconds(time_col)).alias("_t0"),
-        F.max(_seconds(time_col)).alias("_t1"),
-    )
-    heavy = stats.where(F.col("_n") > rows_per_chunk).select(
-        key,
-        F.ceil(F.col("_n") / F.lit(rows_per_chunk)).cast("long").alias("_chunks"),
-        F.col("_t0"),
-        (F.col("_t1") - F.col("_t0") + 1).alias("_span"),
-    )
-    summary = heavy.agg(F.count(F.lit(1)).alias("keys"), F.sum("_chunks").alias("chunks")).first()
-    heavy_keys = summary["keys"] or 0
-
-    if heavy_keys == 0:
-        return df.withColumn(next_col, F.lead(carry_struct).over(plain))
-
-    heavy_chunks = summary["chunks"] or 0
-    side = F.broadcast(heavy) if heavy_chunks <= max_broadcast_chunks else heavy
-    chunk = F.when(
-        F.col("_t0").isNull(), F.lit(0).cast("long")
-    ).otherwise(
-        F.least(
-            F.col("_chunks") - 1,
-            F.floor((_seconds(time_col) - F.col("_t0")) * F.col("_chunks") / F.col("_span")).cast("long"),
-        )
-    )
-    tagged = df.join(side, key, "left").withColumn("_chunk", chunk).withColumn("_heavy", F.col("_t0").isNotNull())
-    tagged = tagged.drop("_chunks", "_t0", "_span")
-
-    w = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c) for c in order])
-    led = tagged.withColumn(next_col, F.lead(carry_struct).over(w))
-
-    first_row = F.min(F.struct(*[F.col(c) for c in order], carry_struct.alias("_carry"))).alias("_first")
-    firsts = tagged.where("_heavy").groupBy(key, "_chunk").agg(first_row)
-    following = Window.partitionBy(key).orderBy("_chunk")
-    boundary = (
-        firsts.withColumn("_next_first", F.lead(F.col("_first._carry")).over(following))
-        .where(F.col("_next_first").isNotNull())
-        .select(key, "_chunk", "_next_first")
-    )
-    boundary = F.broadcast(boundary) if heavy_chunks <= max_broadcast_chunks else boundary
-    stitched = led.join(boundary, [key, "_chunk"], "left").withColumn(
-        next_col, F.coalesce(F.col(next_col), F.col("_next_first"))
-    )
-    return stitched.drop("_chunk", "_heavy", "_next_first")
+    chunks = heavy_key_chunks(df, key, time_col, rows_per_chunk)
+    timed = df.withColumn("_sec", epoch_seconds(F.col(time_col))).withColumn("_hour", _hour("_sec"))
+    own = F.array_max(F.filter("_chunks", lambda c: c["start"] <= F.col("_sec")))
+    placed = timed.join(chunks, [key, "_hour"], "left").withColumn("_own", own)
+
+    number = F.coalesce("_own.number", F.lit(1))
+    opens_chunk = (F.col("_own.start") == F.col("_sec")) & (number > 1)
+    visits = F.when(opens_chunk, F.array(number, number - 1)).otherwise(F.array(number))
+    seated = placed.select(*df.columns, F.posexplode(visits).alias("_visit", "_chunk"))
+
+    window = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c) for c in order])
+    led = seated.withColumn(next_col, F.lead(F.struct(*[F.col(c) for c in carry])).over(window))
+    return led.where(F.col("_visit") == 0).drop("_visit", "_chunk")

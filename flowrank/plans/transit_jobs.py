@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowrank.operators import trips as trip_ops
-from flowrank.operators.sequence import with_next
+from flowrank.operators.sequence import DEFAULT_ROWS_PER_CHUNK, with_next
 from flowrank.params import COVERAGE, ENTRY, EXIT, NETWORK_MULTIPLIER, RUSH_PERIODS, TOP_K
 from flowrank.plans import reports
 from flowrank.session import fresh_dir
@@ -188,7 +188,8 @@ def approx_distinct_riders(spark: SparkSession, tables: str, relative_error: flo
 # ---------------------------------------------------------------- trips
 
 
-def trips_table(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+def trips_table(spark: SparkSession, tables: str, out_dir: str | None = None,
+                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Build the trips table and write it partitioned by ``date``; return it read back.
 
     Clean taps are persisted while trips are formed: the pairing step first
@@ -198,7 +199,7 @@ def trips_table(spark: SparkSession, tables: str, out_dir: str | None = None) ->
     out = _out(spark, out_dir, "trips")
     clean = clean_taps(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        trips = trip_ops.build_trips(clean, stations(spark, tables), calendar(spark, tables))
+        trips = trip_ops.build_trips(clean, stations(spark, tables), calendar(spark, tables), rows_per_chunk=rows_per_chunk)
         write_table(trips, f"{out}/trips", partition_by="date")
     finally:
         clean.unpersist()

@@ -15,8 +15,12 @@ ZONE_LEVELS = ("district", "traffic_zone")
 
 def with_station_attribute(df: DataFrame, stations: DataFrame, id_col: str, attribute: str, out_col: str,
                            default=None) -> DataFrame:
-    """Look up ``attribute`` of the station ``id_col``; ``default`` (a column or literal) when unlisted or null."""
-    side = stations.select(F.col("station_id").alias("_sid"), F.col(attribute).alias("_attr"))
+    """Look up ``attribute`` of the station ``id_col``; ``default`` (a column or literal) when unlisted or null.
+
+    Grouping by code shows Spark that a lookup never adds rows, so it drops
+    those whose result a report does not use.
+    """
+    side = stations.groupBy(F.col("station_id").alias("_sid")).agg(F.min(attribute).alias("_attr"))
     joined = df.join(F.broadcast(side), F.col(id_col) == F.col("_sid"), "left")
     if default is None:
         value = F.col("_attr")

@@ -3,8 +3,9 @@ import random
 
 import pandas as pd
 
-from flowrank.operators.sequence import with_next
+from flowrank.operators.sequence import heavy_key_chunks, with_next
 from flowrank.operators.trips import sequenced_taps, trip_legs
+from flowrank.plans import transit_jobs
 
 # Tap pairing cases: a plain commute (c1); a double entry, a foreign tap kind and a
 # double exit (c2); unmatched taps and an overnight same-station trip (c3); a repeated
@@ -105,3 +106,23 @@ def test_pairing_plan_has_no_cartesian_product_or_python(spark):
     plan = sequenced_taps(df, rows_per_chunk=2)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_card_bunched_in_minutes_is_split_by_rows(spark):
+    start = datetime.datetime(2017, 4, 1, 8, 59)
+    rows = [(i, "busy", start + datetime.timedelta(seconds=i // 5)) for i in range(600)]
+    rows += [(1000, "busy", datetime.datetime(2017, 4, 20)), (1001, "busy", None), (1002, None, start), (1003, None, start)]
+    df = spark.createDataFrame(rows, "tap_id bigint, card_id string, tap_time timestamp_ntz")
+    chunks = heavy_key_chunks(df, "card_id", "tap_time", 50).selectExpr("inline(_chunks)").distinct()
+    assert chunks.count() >= 12
+    got = {r["tap_id"]: r["next"]["tap_id"] if r["next"] else None
+           for r in with_next(df, "card_id", "tap_time", ["tap_time", "tap_id"], ["tap_id"], rows_per_chunk=50).collect()}
+    order = [1001, *range(600), 1000]
+    assert got == dict(zip(order, [*order[1:], None])) | {1002: 1003, 1003: None}
+
+
+def test_trips_job_is_the_same_with_split_cards(spark, small_tables):
+    whole = transit_jobs.build_trips(spark, small_tables)
+    split = transit_jobs.build_trips(spark, small_tables, rows_per_chunk=20)
+    assert whole.count() == split.count() > 0
+    assert whole.exceptAll(split).isEmpty()

@@ -1,4 +1,4 @@
-"""Scaled counts, daily averages, in/out joins and per-group top-k.
+"""Scaled counts, daily averages, in/out averages and per-group top-k.
 
 Counts of card trips are scaled to all riders and truncated toward zero.
 Averages then run over the per-day values and are truncated again, so the
@@ -45,18 +45,26 @@ def average_daily_count(df: DataFrame, keys: Sequence[str], coverage: float = CO
     return daily_average(daily, keys, "_daily", out)
 
 
-def join_in_out(entries: DataFrame, exits: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join entry (``in_flow``) and exit (``out_flow``) averages and add ``total_avg``.
+def in_out_averages(trips: DataFrame, keys: Sequence[str], entry: dict[str, Column], exit: dict[str, Column],
+                    how: str = "inner", coverage: float = COVERAGE) -> DataFrame:
+    """Average daily entries (``in_flow``), exits (``out_flow``) and their sum (``total_avg``) per place.
 
-    ``how="inner"`` keeps places with both sides; ``how="full"`` keeps all and
-    counts a missing side as zero.
+    ``entry`` and ``exit`` name the same columns and say where a trip enters
+    and leaves.  Each trip gives one row per end, so both sides come from one
+    aggregation.  ``how="inner"`` keeps places with both sides; ``how="full"``
+    keeps all and counts a missing side as zero.
     """
     if how not in ("inner", "full"):
         raise ValueError("how must be 'inner' or 'full'")
-    joined = entries.join(exits, list(keys), "inner" if how == "inner" else "full_outer")
-    if how == "full":
-        joined = joined.fillna(0, ["in_flow", "out_flow"])
-    return joined.withColumn("total_avg", F.col("in_flow") + F.col("out_flow"))
+    ends = F.array(*[F.struct(F.lit(enters).alias("_enters"), *[c.alias(name) for name, c in place.items()])
+                     for enters, place in ((True, entry), (False, exit))])
+    rows = trips.select("date", *keys, F.explode(ends).alias("_end")).select("date", *keys, "_end.*")
+    daily = rows.groupBy("date", *keys, *entry).agg(F.count_if("_enters").alias("_in"), F.count_if(~F.col("_enters")).alias("_out"))
+    # A day without traffic on a side is not a day of that side's average.
+    sides = daily.groupBy(*keys, *entry).agg(*[
+        F.avg(F.when(F.col(n) > 0, scaled(n, coverage))).cast("long").alias(out) for n, out in (("_in", "in_flow"), ("_out", "out_flow"))])
+    sides = sides.dropna(subset=["in_flow", "out_flow"]) if how == "inner" else sides.fillna(0, ["in_flow", "out_flow"])
+    return sides.withColumn("total_avg", F.col("in_flow") + F.col("out_flow"))
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], by: str, k: int, tie_break: Sequence[str]) -> DataFrame:

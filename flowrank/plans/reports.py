@@ -18,7 +18,7 @@ from flowrank.operators.measures import (
     check_periods,
     daily_average,
     expanded_count,
-    join_in_out,
+    in_out_averages,
     scaled,
     tag_periods,
     top_k_per_group,
@@ -112,11 +112,7 @@ def station_in_out(trips: DataFrame, how: str = "inner", coverage: float = COVER
     Both sides use the trip's own date and day type.  ``how="inner"`` keeps
     stations with both sides; ``how="full"`` keeps all, a missing side as 0.
     """
-    entries = average_daily_count(trips.withColumnRenamed("origin", "station"), ["day_type", "station"], coverage,
-                                  "in_flow")
-    exits = average_daily_count(trips.withColumnRenamed("destination", "station"), ["day_type", "station"], coverage,
-                                "out_flow")
-    joined = join_in_out(entries, exits, ["day_type", "station"], how)
+    joined = in_out_averages(trips, ["day_type"], {"station": F.col("origin")}, {"station": F.col("destination")}, how, coverage)
     return joined.select("day_type", "station", "in_flow", "out_flow", "total_avg").orderBy(F.col("total_avg").desc())
 
 
@@ -154,12 +150,8 @@ def zone_in_out(trips: DataFrame, stations: DataFrame, level: str = "district",
                 coverage: float = COVERAGE) -> DataFrame:
     """Average daily entries and exits per zone and day type; a zone needs both sides."""
     zoned = with_zones(trips.select("date", "day_type", "origin_id", "destination_id"), stations, level)
-    entries = average_daily_count(zoned.withColumnRenamed("origin_zone", "zone"), ["day_type", "zone"], coverage,
-                                  "in_flow")
-    exits = average_daily_count(zoned.withColumnRenamed("destination_zone", "zone"), ["day_type", "zone"], coverage,
-                                "out_flow")
-    return join_in_out(entries, exits, ["day_type", "zone"], how).select(
-        "day_type", "zone", "in_flow", "out_flow", "total_avg")
+    flows = in_out_averages(zoned, ["day_type"], {"zone": F.col("origin_zone")}, {"zone": F.col("destination_zone")}, how, coverage)
+    return flows.select("day_type", "zone", "in_flow", "out_flow", "total_avg")
 
 
 def zone_in_out_peak(trips: DataFrame, stations: DataFrame, level: str = "district", periods=RUSH_PERIODS,
@@ -170,11 +162,9 @@ def zone_in_out_peak(trips: DataFrame, stations: DataFrame, level: str = "distri
     """
     tagged = tag_periods(trips.select("date", "day_type", "origin_id", "destination_id", "o_time"), periods)
     zoned = with_zones(tagged, stations, level)
-    keys = ["day_type", "period", "zone"]
-    entries = average_daily_count(zoned.withColumnRenamed("origin_zone", "zone"), keys, coverage, "in_flow")
-    exits = average_daily_count(zoned.withColumnRenamed("destination_zone", "zone"), keys, coverage, "out_flow")
-    return join_in_out(entries, exits, keys, how).select(
-        "day_type", "period", "zone", "in_flow", "out_flow", "total_avg")
+    flows = in_out_averages(zoned, ["day_type", "period"], {"zone": F.col("origin_zone")}, {"zone": F.col("destination_zone")},
+                            how, coverage)
+    return flows.select("day_type", "period", "zone", "in_flow", "out_flow", "total_avg")
 
 
 def od_matrix_daily(trips: DataFrame, coverage: float = COVERAGE) -> DataFrame:
@@ -200,13 +190,10 @@ def station_hourly_profile(trips: DataFrame, coverage: float = COVERAGE) -> Data
 
     Entries count by the entry hour, exits by the exit hour, both on the trip's date.
     """
-    entries = average_daily_count(
-        trips.select("date", "day_type", F.col("origin_id").alias("station_id"), F.hour("o_time").alias("hour")),
-        ["day_type", "station_id", "hour"], coverage, "in_flow")
-    exits = average_daily_count(
-        trips.select("date", "day_type", F.col("destination_id").alias("station_id"), F.hour("d_time").alias("hour")),
-        ["day_type", "station_id", "hour"], coverage, "out_flow")
-    joined = entries.join(exits, ["day_type", "station_id", "hour"], "full_outer").fillna(0, ["in_flow", "out_flow"])
+    joined = in_out_averages(
+        trips, ["day_type"],
+        {"station_id": F.col("origin_id"), "hour": F.hour("o_time")},
+        {"station_id": F.col("destination_id"), "hour": F.hour("d_time")}, "full", coverage)
     return joined.select("day_type", "station_id", F.col("hour").cast("int").alias("hour"), "in_flow", "out_flow")
 
 

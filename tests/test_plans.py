@@ -22,6 +22,12 @@ def test_report_plans_stay_in_the_jvm(spark, small_tables):
         assert "EvalPython" not in plan and "MapInPandas" not in plan
 
 
+def test_in_out_reports_pair_taps_once(spark, small_tables):
+    trips, stations = _trips(spark, small_tables), J.stations(spark, small_tables)
+    for df in (reports.station_in_out(trips), reports.zone_in_out(trips, stations), reports.station_hourly_profile(trips)):
+        assert _plan(df).count("lead(") == 1
+
+
 def test_tap_scan_reads_only_needed_columns(spark, small_tables):
     plan = _plan(J.clean_taps(spark, small_tables))
     assert "extra" not in plan.split("ReadSchema")[1].split("\n")[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ",") -> None:
@@ -17,11 +18,16 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ",")
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None, mode: str = "errorifexists") -> None:
-    """Store a table as Parquet, optionally partitioned by date-like columns."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.parquet(path)
+    """Store a table as Parquet, optionally partitioned by date-like columns.
+
+    Rows of one partition value are brought together first, in as many tasks as
+    their size calls for, so the number of files follows the data.
+    """
+    if not partition_by:
+        df.write.mode(mode).parquet(path)
+        return
+    columns = [partition_by] if isinstance(partition_by, str) else partition_by
+    df.hint("rebalance", *[F.col(c) for c in columns]).write.mode(mode).partitionBy(*columns).parquet(path)
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .frames import stored
+
 # Words that name sites unwanted in a training corpus.
 UNWANTED_WORDS = ("ads", "adult", "bets", "casino", "gambling", "pills", "porn", "spam", "track", "viagra", "xxx")
 
@@ -139,10 +141,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], text: str = "html", unwanted
     spark = pages.sparkSession
     urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     seeds = spark.createDataFrame([(w, PSEUDO_COUNT) for w in unwanted], "word string, n long")
-    counts = word_counts(pages, text).unionByName(seeds).groupBy("word").agg(F.sum("n").alias("n"))
+    counts = stored(word_counts(pages, text).unionByName(seeds).groupBy("word").agg(F.sum("n").alias("n")), "url-words")
     # Paths are reduced to their words before URLs are told apart, which leaves far fewer to score.
     keyed = urls.withColumn("_words", F.regexp_replace(F.lower("path"), r"[^a-z]+", "/"))
-    scores = score_urls(url_tokens(keyed.select("host", F.col("_words").alias("path")), counts), unwanted).withColumnRenamed("path", "_words")
+    tokens = stored(url_tokens(keyed.select("host", F.col("_words").alias("path")), counts), "url-tokens")
+    scores = score_urls(tokens, unwanted).withColumnRenamed("path", "_words")
     judged = keyed.join(scores, ["host", "_words"], "left").withColumn("_rule", match_rules(rules))
     method = F.when((F.col("host") != "") & (F.col("log_odds") > 0), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", method).alias("verdict"), "log_odds")

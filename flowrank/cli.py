@@ -15,9 +15,19 @@ from __future__ import annotations
 import argparse
 import sys
 
+from flowrank.params import RUSH_PERIODS
 from flowrank.session import build_session
 
 
+def rush_period(text: str) -> tuple[str, str, str]:
+    """``(name, start, end)`` from ``NAME=START-END``."""
+    name, equals, times = text.partition("=")
+    start, dash, end = times.partition("-")
+    if not (name and equals and dash):
+        raise argparse.ArgumentTypeError(f"expected NAME=START-END, got {text!r}")
+    return name, start, end
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="flowrank")
     parser.add_argument("--master", default=None, help="Spark master; default: from the environment")
@@ -32,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     rr.add_argument("--size", default="15min", choices=["10min", "15min", "30min", "hour"])
     rr.add_argument("--level", default="district", choices=["district", "traffic_zone"])
     rr.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    rr.add_argument("--period", action="append", type=rush_period, metavar="NAME=START-END",
+                    help="a rush period such as mor=07:00:00-09:00:00; may be given several times")
 
     ar = sub.add_parser("all-reports", help="build trips once and write all eleven reports")
     ar.add_argument("--tables", required=True)
@@ -51,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "run-report":
         df = transit_jobs.run_report(spark, args.tables, args.report, args.out, args.pattern, args.k, args.size,
-                                     level=args.level, fmt=args.format)
+                                     periods=args.period or RUSH_PERIODS, level=args.level, fmt=args.format)
         print(f"wrote {df.count()} rows to {args.out}")
     elif args.command == "all-reports":
         for row in transit_jobs.all_reports_batch(spark, args.tables, args.out).collect():

@@ -79,6 +79,17 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], by: str, k: int, tie_br
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
 
 
+def top_places_per_group(df: DataFrame, group: Sequence[str], by: str, k: int, out: str = "place") -> DataFrame:
+    """Rows whose ``by`` is among the ``k`` greatest of their group, with every row tied at the last place.
+
+    ``out`` is 1 plus the number of rows of the group with a greater ``by``.
+    """
+    if k < 0:
+        raise ValueError("k must not be negative")
+    w = Window.partitionBy(*group).orderBy(F.col(by).desc())
+    return df.withColumn(out, F.rank().over(w)).where(F.col(out) <= k).withColumn(out, F.col(out).cast("bigint"))
+
+
 def check_periods(periods) -> list[tuple[str, int, int]]:
     """Normalise ``(name, start, end)`` periods to seconds; each start must lie before its end."""
     out = []

@@ -222,6 +222,34 @@ def fit_rank_logit_newton(spark: SparkSession, tables: str) -> DataFrame:
     return _per_feature(spark, converged_beta(runner_features(spark, tables)), "coefficient")
 
 
+def standard_errors(information: np.ndarray) -> np.ndarray | None:
+    """Square roots of the diagonal of the inverse, or None if the matrix has no inverse.
+
+    Rows and columns are first scaled to a unit diagonal, so that features of
+    very different units do not pass for dependent ones.
+    """
+    size = np.sqrt(np.diag(information))
+    if not np.all(size > 0):
+        return None
+    unit = information / np.outer(size, size)
+    if np.linalg.matrix_rank(unit, hermitian=True) < len(size):
+        return None
+    return np.sqrt(np.diag(np.linalg.inv(unit))) / size
+
+
+def rank_logit_standard_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """The converged coefficients with their standard errors and z-values; null errors if the information has no inverse."""
+    rows = _fit_rows(runner_features(spark, tables))
+    try:
+        beta = newton_fit(rows)
+        errors = standard_errors(np.array(ranking.stage_totals(rows, beta, cross=True)["information_matrix"]))
+    finally:
+        rows.unpersist()
+    found = [None] * len(beta) if errors is None else errors.tolist()
+    return spark.createDataFrame([(f, b, e, None if e is None else b / e) for f, b, e in zip(FEATURES, beta, found)],
+                                 "feature string, coefficient double, standard_error double, z_value double")
+
+
 def fit_rank_logit_prefix(spark: SparkSession, tables: str, n: int = TRAINING_ROWS, steps: int = FIT_STEPS) -> DataFrame:
     """The shipped job: cut the first ``n`` runners, then five diagonal steps over the races in the cut.
 

@@ -22,6 +22,7 @@ from flowrank.operators.measures import (
     scaled,
     tag_periods,
     top_k_per_group,
+    top_places_per_group,
 )
 from flowrank.params import BUCKET_MINUTES, COVERAGE, NETWORK_MULTIPLIER, RUSH_PERIODS, TOP_K
 from flowrank.sources.stations import UNKNOWN_ZONE, with_station_attribute, with_zones
@@ -58,6 +59,22 @@ def bucket_flow_by_date(trips: DataFrame, size="15min", coverage: float = COVERA
     return bucket_flow(trips, size, True, coverage, multiplier)
 
 
+def bucket_flow_sizes(trips: DataFrame, sizes=("10min", "30min", "hour"), coverage: float = COVERAGE,
+                      multiplier: float = NETWORK_MULTIPLIER) -> DataFrame:
+    """Network passengers per entry-time bucket for each of several bucket sizes, pooled over all dates.
+
+    Trips are counted per minute of the day once.  Every size adds up those
+    counts and scales the sum, so no flow is a sum of truncated flows.
+    """
+    per_minute = trips.groupBy((F.hour("o_time") * 60 + F.minute("o_time")).alias("_minute")).agg(F.count(F.lit(1)).alias("_trips"))
+    starts = F.array(*[F.struct(F.lit(size).alias("size"), (F.col("_minute") - F.col("_minute") % bucket_minutes(size)).alias("_start"))
+                       for size in sizes])
+    sized = per_minute.select("_trips", F.inline(starts))
+    bucket = F.format_string("%02d:%02d", F.floor(F.col("_start") / 60), F.col("_start") % 60)
+    counted = sized.groupBy("size", bucket.alias("bucket")).agg(F.sum("_trips").alias("_n"))
+    return counted.select("size", "bucket", scaled("_n", coverage, multiplier).alias("flow"))
+
+
 def average_daily_flow(trips: DataFrame, coverage: float = COVERAGE, multiplier: float = NETWORK_MULTIPLIER) -> DataFrame:
     """Average network passengers per day type, over the dates with trips."""
     daily = expanded_count(trips, ["day_type", "date"], coverage, multiplier)
@@ -71,6 +88,12 @@ def top_od(trips: DataFrame, k: int = TOP_K, coverage: float = COVERAGE) -> Data
     return best.select("day_type", "origin", "destination", "avg_flow")
 
 
+def top_od_ties(trips: DataFrame, k: int = TOP_K, coverage: float = COVERAGE) -> DataFrame:
+    """The busiest directed station pairs per day type, with every pair tied at the ``k``-th place kept."""
+    avg = average_daily_count(trips, ["day_type", "origin", "destination"], coverage)
+    return top_places_per_group(avg, ["day_type"], "avg_flow", k).select("day_type", "origin", "destination", "avg_flow", "place")
+
+
 def od_bucket_cells(trips: DataFrame, size="hour", coverage: float = COVERAGE) -> DataFrame:
     """Average daily passengers of each (bucket, day type, origin, destination) cell."""
     keyed = _with_bucket(trips, size)

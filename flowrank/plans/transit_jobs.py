@@ -116,6 +116,14 @@ def ingest_tap_lines(spark: SparkSession, tables: str, out_dir: str | None = Non
     return read_back(spark, f"{out}/legacy_taps", legacy)
 
 
+def refused_tap_lines(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Write the unusable lines of the older gate feed, each as it stands with the first check it failed."""
+    out = _out(spark, out_dir, "refused_tap_lines")
+    refused = quarantined_lines_from_judged(judged_tap_lines(read_table(spark, tables, "tap_lines"), stations(spark, tables)))
+    write_table(refused, out)
+    return read_back(spark, out, refused)
+
+
 def load_calendar_job(spark: SparkSession, tables: str) -> DataFrame:
     return calendar(spark, tables)
 
@@ -313,6 +321,14 @@ def top_od(spark, tables, out_dir=None, k=TOP_K):
     return _over_trips(spark, tables, lambda t, s: reports.top_od(t, k), out_dir, "top_od")
 
 
+def bucket_flow_sizes(spark, tables, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.bucket_flow_sizes(t), out_dir, "bucket_flow_sizes")
+
+
+def top_od_ties(spark, tables, out_dir=None, k=TOP_K):
+    return _over_trips(spark, tables, lambda t, s: reports.top_od_ties(t, k), out_dir, "top_od_ties")
+
+
 def top_od_peak(spark, tables, out_dir=None, k=TOP_K):
     return _over_trips(spark, tables, lambda t, s: reports.top_od_peak(t, k, "hour", "all"), out_dir, "top_od_peak")
 
@@ -345,6 +361,10 @@ def zone_od(spark, tables, out_dir=None, level="district"):
     return _over_trips(spark, tables, lambda t, s: reports.zone_od(t, s, level), out_dir, "zone_od")
 
 
+def traffic_zone_od(spark, tables, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.zone_od(t, s, "traffic_zone"), out_dir, "traffic_zone_od")
+
+
 def zone_od_peak(spark, tables, out_dir=None, level="district", periods=RUSH_PERIODS):
     return _over_trips(spark, tables, lambda t, s: reports.zone_od_peak(t, s, level, periods), out_dir,
                        "zone_od_peak")

@@ -180,6 +180,14 @@ DAILY_FLOW = _over_trips(f"SELECT day_type, date, {_flow(network=True)} AS flow
 
 BUCKET_FLOW = _over_trips(f"SELECT bucket, {_flow(network=True)} AS flow FROM trips GROUP BY ALL")
 
+BUCKET_FLOW_SIZES = _over_trips(f"""
+    WITH m AS (SELECT size, (hour(o_time) * 60 + minute(o_time)) // minutes * minutes AS start FROM trips
+               CROSS JOIN (VALUES ('10min', 10), ('30min', 30), ('hour', 60)) AS s(size, minutes))
+    SELECT size, lpad(CAST(start // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(start % 60 AS VARCHAR), 2, '0') AS bucket,
+           {_flow(network=True)} AS flow
+    FROM m GROUP BY ALL
+""")
+
 BUCKET_FLOW_BY_DATE = _over_trips(f"SELECT date, bucket, {_flow(network=True)} AS flow FROM trips GROUP BY ALL")
 
 AVERAGE_DAILY_FLOW = _over_trips(f"""
@@ -194,6 +202,13 @@ TOP_OD = _over_trips(f"""
     SELECT day_type, origin, destination, avg_flow FROM r WHERE rn <= 10
 """)
 
+TOP_OD_TIES = _over_trips(f"""
+    WITH d AS (SELECT date, day_type, origin, destination, {_flow()} AS daily FROM trips GROUP BY ALL),
+    a AS (SELECT day_type, origin, destination, {_avg('daily')} AS avg_flow FROM d GROUP BY ALL),
+    r AS (SELECT *, rank() OVER (PARTITION BY day_type ORDER BY avg_flow DESC) AS place FROM a)
+    SELECT day_type, origin, destination, avg_flow, place FROM r WHERE place <= 10
+""")
+
 _HOUR_CELLS = f"""
     h AS (SELECT *, lpad(CAST(hour(o_time) AS VARCHAR), 2, '0') || ':00' AS hour_bucket FROM trips),
     d AS (SELECT date, hour_bucket AS bucket, day_type, origin, destination, {_flow()} AS daily FROM h GROUP BY ALL),
@@ -256,6 +271,12 @@ ZONE_OD = _over_trips(f"""
     SELECT day_type, origin_zone, destination_zone, {_avg('daily')} AS avg_flow FROM d GROUP BY ALL
 """)
 
+TRAFFIC_ZONE_OD = _over_trips(f"""
+    WITH d AS (SELECT date, day_type, origin_traffic_zone AS origin_zone, destination_traffic_zone AS destination_zone,
+                      {_flow()} AS daily FROM zoned GROUP BY ALL)
+    SELECT day_type, origin_zone, destination_zone, {_avg('daily')} AS avg_flow FROM d GROUP BY ALL
+""")
+
 ZONE_OD_PEAK = _over_trips(f"""
     WITH d AS (SELECT date, day_type, period, origin_district AS origin_zone, destination_district AS destination_zone,
                       {_flow()} AS daily FROM zoned WHERE period IS NOT NULL GROUP BY ALL)
@@ -393,9 +414,9 @@ def _tap_time_sql(col: str) -> str:
 
 # Valid lines of the older gate feed, one per record number, in the clean tap layout.
 _LEGACY = rf""",
-line_parts AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM tap_lines WHERE line <> ''),
+line_parts AS (SELECT file_name, line_no, line, string_split(line, ',') AS f FROM tap_lines WHERE line <> ''),
 line_fields AS (
-    SELECT file_name, line_no, nullif(f[1], '') AS record_no, nullif(f[2], '') AS card_id, nullif(f[4], '') AS type,
+    SELECT file_name, line_no, line, nullif(f[1], '') AS record_no, nullif(f[2], '') AS card_id, nullif(f[4], '') AS type,
            nullif(f[5], '') AS deal_time, nullif(f[6], '') AS line_name, nullif(f[7], '') AS station_name
     FROM line_parts
 ),
@@ -421,6 +442,19 @@ legacy_taps AS MATERIALIZED (
 
 INGEST_TAP_LINES = f"WITH {_BASE}{_LEGACY}\nSELECT * FROM legacy_taps"
 
+REFUSED_TAP_LINES = f"WITH {_BASE}{_LEGACY}" + """,
+line_judged AS (
+    SELECT file_name, line_no, line, CASE
+        WHEN NOT coalesce(regexp_full_match(record_no, '[0-9]+'), false) OR try_cast(record_no AS BIGINT) IS NULL THEN 'bad_record'
+        WHEN NOT coalesce(regexp_full_match(card_id, '[0-9]{9}'), false) THEN 'bad_card'
+        WHEN NOT coalesce(regexp_full_match(type, '[0-9]{2}'), false) THEN 'bad_type'
+        WHEN tap_time IS NULL THEN 'bad_time'
+        WHEN station_id IS NULL THEN 'bad_station' END AS reason
+    FROM line_parsed
+)
+SELECT file_name, line_no, reason, line FROM line_judged WHERE reason IS NOT NULL
+"""
+
 BUILD_TRIPS_ALL_FEEDS = "WITH " + (_BASE + _LEGACY + ",\nall_taps AS (\n"
                                    "    SELECT card_id, tap_time, station_id, type, tap_id AS seq_id FROM clean_taps\n"
                                    "    UNION ALL\n"

@@ -18,14 +18,14 @@ from flowrank.functions.timeparse import with_tap_time
 LINE_FIELDS = ("record_no", "card_id", "terminal_id", "type", "deal_time", "line_name", "station_name", "extra")
 
 # Quarantine reasons of the older feed, in the order the checks run.
-LINE_REASONS = ("bad_record_no", "bad_card", "bad_type", "bad_time", "unknown_station")
+LINE_REASONS = ("bad_record", "bad_card", "bad_type", "bad_time", "bad_station")
 
 
-def split_tap_lines(lines: DataFrame) -> DataFrame:
-    """Cut each non-empty line at every comma into the eight positional fields."""
+def split_tap_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Cut each non-empty line at every comma into the eight positional fields; ``keep`` names columns to carry along."""
     parts = F.split("line", ",", -1)
     fields = [F.nullif(F.get(parts, i), F.lit("")).alias(name) for i, name in enumerate(LINE_FIELDS)]
-    return lines.where(F.col("line") != "").select("file_name", "line_no", *fields)
+    return lines.where(F.col("line") != "").select("file_name", "line_no", *keep, *fields)
 
 
 def judged_tap_lines(lines: DataFrame, stations: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def judged_tap_lines(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """
     names = stations.groupBy(F.col("line_name").alias("_line"), F.col("station_name").alias("_name")).agg(
         F.min("station_id").alias("_station_id"))
-    split = with_tap_time(split_tap_lines(lines))
+    split = with_tap_time(split_tap_lines(lines, "line"))
     joined = split.join(
         F.broadcast(names),
         (F.col("line_name") == F.col("_line")) & (F.col("station_name") == F.col("_name")),
@@ -44,11 +44,11 @@ def judged_tap_lines(lines: DataFrame, stations: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(~F.coalesce(F.col("record_no").rlike(r"^[0-9]+\z"), F.lit(False))
-              | F.col("record_no").try_cast("bigint").isNull(), F.lit("bad_record_no"))
+              | F.col("record_no").try_cast("bigint").isNull(), F.lit("bad_record"))
         .when(~F.coalesce(F.col("card_id").rlike(r"^[0-9]{9}\z"), F.lit(False)), F.lit("bad_card"))
         .when(~F.coalesce(F.col("type").rlike(r"^[0-9]{2}\z"), F.lit(False)), F.lit("bad_type"))
         .when(F.col("tap_time").isNull(), F.lit("bad_time"))
-        .when(F.col("_station_id").isNull(), F.lit("unknown_station"))
+        .when(F.col("_station_id").isNull(), F.lit("bad_station"))
     )
     return joined.withColumn("station_id", F.col("_station_id")).withColumn("reason", reason).drop(
         "_line", "_name", "_station_id")
@@ -66,7 +66,8 @@ def legacy_taps_from_judged(judged: DataFrame) -> DataFrame:
 
 
 def quarantined_lines_from_judged(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", *LINE_FIELDS)
+    """Refused lines as they stand, with the first check each failed."""
+    return judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
 def ingest_tap_lines(lines: DataFrame, stations: DataFrame) -> DataFrame:

@@ -50,6 +50,10 @@ CASES = [
     ("unmatched_taps", J.unmatched_taps, S.UNMATCHED_TAPS),
     ("commute_pairs", J.commute_pairs, S.COMMUTE_PAIRS),
     ("frequent_riders", J.frequent_riders, S.FREQUENT_RIDERS),
+    ("bucket_flow_sizes", J.bucket_flow_sizes, S.BUCKET_FLOW_SIZES),
+    ("top_od_ties", J.top_od_ties, S.TOP_OD_TIES),
+    ("traffic_zone_od", J.traffic_zone_od, S.TRAFFIC_ZONE_OD),
+    ("refused_tap_lines", J.refused_tap_lines, S.REFUSED_TAP_LINES),
     ("runner_features", M.runner_features, MS.RUNNER_FEATURES),
     ("race_validation_report", M.race_validation_report, MS.RACE_VALIDATION_REPORT),
     ("training_prefix", M.training_prefix, MS.TRAINING_PREFIX),

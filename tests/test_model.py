@@ -66,6 +66,16 @@ def test_newton_reaches_the_same_optimum(fit_rows):
     assert np.array(t["observed"]) - np.array(t["expected"]) == pytest.approx([0.0, 0.0], abs=1e-9)
 
 
+def test_standard_errors():
+    information = np.array([[4.0, 1.0], [1.0, 9.0]])
+    found = model_jobs.standard_errors(information)
+    assert found == pytest.approx([math.sqrt(9 / 35), math.sqrt(4 / 35)])
+    units = np.diag([1e6, 1e-3])
+    assert model_jobs.standard_errors(units @ information @ units) == pytest.approx(found / [1e6, 1e-3])
+    assert model_jobs.standard_errors(np.array([[1.0, 2.0], [2.0, 4.0]])) is None
+    assert model_jobs.standard_errors(np.array([[1.0, 0.0], [0.0, 0.0]])) is None
+
+
 def test_win_probabilities(features):
     p = ranking.win_probabilities(features, [0.324409, 0.021626], X)
     race1 = {r["rank"]: r["p_win"] for r in p.where("race_id = 1").collect()}

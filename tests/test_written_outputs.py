@@ -34,4 +34,4 @@ def test_older_feed_writes_taps_and_quarantined_lines(spark, small_tables, scrat
     # every non-empty line is either kept, quarantined, or a later copy of a kept record number
     assert kept_or_dropped <= split
     assert set(r[0] for r in lines.select("reason").distinct().collect()) <= {
-        "bad_record_no", "bad_card", "bad_type", "bad_time", "unknown_station"}
+        "bad_record", "bad_card", "bad_type", "bad_time", "bad_station"}

@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = tied.unionByName(tied.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(tied.groupBy("u").agg(F.min("v").alias("v"))).distinct()
+        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(tied.groupBy("u").agg(F.min("v").alias("v")))
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(lowest.withColumnRenamed("m", "v"))
         tied = stored(small.distinct(), "components")

@@ -19,6 +19,7 @@ A shingle counts as equal if its 64-bit hash is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -168,6 +169,18 @@ def _least_overlap(one: Column, other: Column, threshold: int) -> Column:
     return F.ceil(threshold * (one + other) / (100 + threshold))
 
 
+def _parities(token: str) -> Column:
+    """An aggregate of 512 bits in 8 numbers: for each bit, whether an odd number of the tokens falls on it."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(token).bitwiseAND(63).cast("int"))
+    words = [F.bit_xor(F.when(F.shiftrightunsigned(token, 61) == i, bit)) for i in range(8)]
+    return F.array(*(F.coalesce(w, F.lit(0).cast("long")) for w in words))
+
+
+def _least_difference(one: str, other: str) -> Column:
+    """At least how many tokens are in only one of two sets, by their parities: each such token flips one bit."""
+    return reduce(lambda a, b: a + b, [F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(8)])
+
+
 def _linked(pairs: DataFrame, parts: DataFrame, threshold: int) -> DataFrame:
     """Those of the pairs ``a, b, n_a, n_b`` that reach the threshold, by summed overlaps of the fragments."""
     left = parts.select(F.col("id").alias("a"), "fragment", F.col("tokens").alias("tokens_a"))
@@ -182,12 +195,12 @@ def linked_sets(docs: DataFrame, sets: DataFrame, threshold: int = THRESHOLD, si
     parts = stored(_fragmented(docs.join(sets.select("doc_id"), "doc_id"), size), "shingle-fragments")
     tokens = parts.select("id", F.explode("tokens").alias("token"))
     common = tokens.groupBy("token").agg(F.count("*").alias("documents")).where("documents > 1")
-    ranked = (tokens.join(common, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("documents", "token"))).alias("ranked"))
+    ranked = (tokens.join(common, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("documents", "token"))).alias("ranked"), _parities("token").alias("marks"))
               .join(sets.select(F.col("doc_id").alias("id"), "n"), "id").withColumn("common", F.size("ranked")))
     # Partners share one of the rarest shingles that remain if the smallest possible overlap took all others.
     prefix = F.slice("ranked", F.lit(1), F.greatest(F.lit(0), F.col("common") - F.ceil(threshold * F.col("n") / 100).cast("int") + 1))
-    probes = stored(ranked.select("id", "n", "common", F.posexplode(prefix).alias("at", "entry"))
-                    .select("id", "n", "common", "at", F.col("entry.token").alias("token")), "shingle-probes")
+    probes = stored(ranked.select("id", "n", "common", "marks", F.posexplode(prefix).alias("at", "entry"))
+                    .select("id", "n", "common", "marks", "at", F.col("entry.token").alias("token")), "shingle-probes")
 
     centre = F.min(F.struct((F.col("n") - F.col("common")).alias("own"), "id", "n"))
     centres = probes.groupBy("token").agg(centre.alias("centre"), F.count("*").alias("rows")).where("rows > 1")
@@ -201,10 +214,13 @@ def linked_sets(docs: DataFrame, sets: DataFrame, threshold: int = THRESHOLD, si
     sizes = grouped.groupBy("token", "component").agg(F.count("*").alias("rows"))
     main = sizes.groupBy("token").agg(F.max(F.struct("rows", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
     lists = grouped.join(main.select("token", F.col("main.component").alias("main")), "token")
-    one = lists.where("component != main").select("token", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "common", "at", "component")))
-    other = lists.select("token", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "common", "at", "component")))
+    fields = ("id", "n", "common", "marks", "at", "component")
+    one, other = (side.select("token", *(F.col(c).alias(f"{c}_{end}") for c in fields)) for side, end in ((lists.where("component != main"), "a"), (lists, "b")))
     reach = F.least(F.col("common_a") - F.col("at_a"), F.col("common_b") - F.col("at_b"))
-    rest = (one.join(other, "token").where((F.col("component_a") != F.col("component_b")) & (reach >= _least_overlap(F.col("n_a"), F.col("n_b"), threshold)))
+    least = _least_overlap(F.col("n_a"), F.col("n_b"), threshold)
+    # Sets that differ in too many shingles show it in their parities; such pairs are never emitted.
+    possible = (reach >= least) & (_least_difference("marks_a", "marks_b") <= F.col("common_a") + F.col("common_b") - 2 * least)
+    rest = (one.join(other, "token").where((F.col("component_a") != F.col("component_b")) & possible)
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"),
                     F.when(F.col("id_a") < F.col("id_b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
                     F.when(F.col("id_a") < F.col("id_b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b")).distinct())

@@ -121,6 +121,33 @@ def test_lines_within_edits_of_an_earlier_one_go(spark, edits):
         assert found[doc_id] == "\n".join(kept)
 
 
+def test_lines_with_changed_words_go(spark):
+    # Made-up words; every second document repeats a line of the one before it with one or two words changed.
+    rng = random.Random(5)
+
+    def word():
+        return "".join(rng.choice("etainorslhd") for _ in range(rng.randrange(2, 9)))
+
+    rows, near = [], set()
+    for i in range(0, 120, 2):
+        words = [word() for _ in range(rng.choice([18, 40, 90, 250]))]
+        changed = list(words)
+        for at in rng.sample(range(len(words)), rng.choice([1, 2])):
+            changed[at] = word()
+        one, other = " ".join(words), " ".join(changed)
+        rows += [(i, one, None, 1), (i + 1, other, None, 1)]
+        if edit_distance(one, other) <= max(1, max(len(one), len(other)) // 20):
+            near.add(i + 1)
+    # Edits spread evenly, so that no long stretch stays, in words and in text without spaces.
+    for i, letters in ((200, "etaino rsl"), (202, "etainorsl")):
+        text = "".join(rng.choice(letters) for _ in range(400))
+        rows += [(i, text, None, 1), (i + 1, "".join("x" if at % 20 == 10 else c for at, c in enumerate(text)), None, 1)]
+        near.add(i + 1)
+    found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, DOCS))
+    assert len(near) > 30
+    assert {r["doc_id"] for r in found.where("n_removed = 1").collect()} == near
+
+
 def test_odd_lines(odd, empty):
     found = {r["doc_id"]: r["text"] for r in line_dedup.deduplicate_lines(odd).collect()}
     assert found == dict(enumerate(ODD))

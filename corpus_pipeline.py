@@ -23,8 +23,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that an earlier document has; documents of which nothing is left go."""
-    cleaned = line_dedup.deduplicate_lines(docs).where("text is not null and not (n_removed > 0 and trim(text) = '')")
+    """Remove lines that an earlier document has; documents of which only short lines or nothing is left go."""
+    # Short lines are never removed, so a copy of an earlier document would stay as those alone.
+    rest = F.exists(F.split("text", "\n"), lambda line: F.char_length(line) >= line_dedup.MIN_CHARS)
+    cleaned = line_dedup.deduplicate_lines(docs).where(F.col("text").isNotNull() & ((F.col("n_removed") == 0) | rest))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

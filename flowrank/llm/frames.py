@@ -54,6 +54,20 @@ def bounded_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(1_000_000 * limit / rows))
 
 
+def bounded_samples(df: DataFrame, key: str, group: str, limit: int) -> DataFrame:
+    """About ``limit`` rows of every value of ``group``, or all of those that have no more; the same rows on every run.
+
+    The groups are counted on the driver, so ``group`` should have few values.
+    """
+    large = df.groupBy(group).count().where(F.col("count") > limit).collect()
+    steps = 1 << 40
+    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(steps))
+    if not large:
+        return df
+    shares = df.sparkSession.createDataFrame([(r[group], steps * limit // r["count"]) for r in large], f"{group} string, _share long")
+    return df.join(F.broadcast(shares), group, "left").where(F.col("_share").isNull() | (place < F.col("_share"))).select(df.columns)
+
+
 def small_enough(df: DataFrame, limit: int) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``limit`` rows; a larger one is joined by a shuffle.
 

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import bounded_sample, map_batches
+from .frames import bounded_samples, map_batches
 from .words import Texts, text_slices
 
+# Documents of each language that are counted at most, so that rare languages are learned from all they have.
 TRAINING_DOCUMENTS = 20_000
 UNKNOWN = "und"
 _SLOTS = 1 << 15
@@ -62,10 +63,10 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn n-gram likelihoods from ``text`` and ``lang``; rows without either are left out.
 
-    At most about ``training_documents`` documents, chosen by a hash of their
-    id, are counted.  Without usable rows the model knows no language.
+    At most about ``training_documents`` documents of each language, chosen by a
+    hash of their id, are counted.  Without usable rows the model knows no language.
     """
-    rows = bounded_sample(labelled.where("lang is not null and text is not null"), "doc_id", training_documents)
+    rows = bounded_samples(labelled.where("lang is not null and text is not null"), "doc_id", "lang", training_documents)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -235,6 +235,12 @@ def test_languages_and_their_mixture(spark, odd):
     assert {r["lang_pred"] for r in language.identify_languages(odd, language.fit_languages(odd)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up words of a frequent and a rare language.
+    rows = [(i, "aek lma", "xx", 1) for i in range(3000)] + [(3000, "ios pti", "yy", 1), (3001, "pos tio", "yy", 1)]
+    assert language.fit_languages(spark.createDataFrame(rows, DOCS), 20).languages == ["xx", "yy"]
+
+
 def test_rules_score_without_labels(odd, spark):
     statistics = quality.text_statistics(odd)
     assert statistics.count() == len(ODD)

@@ -113,7 +113,7 @@ def mixtures(texts: Texts, model: LanguageModel, rounds: int = 12, penalty: floa
     shares, _ = fit(shares, rounds)
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
     best, best_score = np.zeros((n, k)), np.full(len(has), -np.inf)
-    for size in range(1, min(k, 4) + 1):
+    for size in range(1, k + 1):
         subset = np.where(rank < size, np.maximum(shares, 1e-9), 0)
         subset, score = fit(subset / subset.sum(axis=1, keepdims=True), 2 if size > 1 else 0)
         score = score - penalty * (size - 1) * np.log(words[has] + 1)

@@ -241,6 +241,20 @@ def test_rare_languages_are_learned(spark):
     assert language.fit_languages(spark.createDataFrame(rows, DOCS), 20).languages == ["xx", "yy"]
 
 
+def test_a_text_may_have_many_languages(spark):
+    # Made-up languages, each with its own letters.
+    rng = random.Random(2)
+    alphabets = {"aa": "abc", "dd": "def", "gg": "ghi", "jj": "jkl", "mm": "mno", "pp": "pqr"}
+
+    def text(letters, words):
+        return " ".join("".join(rng.choice(letters) for _ in range(6)) for _ in range(words))
+
+    rows = [(i, text(letters, 300), lang, 1) for i, (lang, letters) in enumerate(alphabets.items())]
+    mixed = [(0, " ".join(text(letters, 40) for letters in alphabets.values()), None, 1)]
+    found = language.identify_languages(spark.createDataFrame(mixed, DOCS), language.fit_languages(spark.createDataFrame(rows, DOCS))).first()
+    assert found["languages"] == pytest.approx(dict.fromkeys(alphabets, 1 / 6), abs=0.02)
+
+
 def test_rules_score_without_labels(odd, spark):
     statistics = quality.text_statistics(odd)
     assert statistics.count() == len(ODD)

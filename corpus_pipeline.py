@@ -15,6 +15,10 @@ from flowrank.llm.frames import read_documents, stored
 from flowrank.llm.tokens import default_tokenizer_file
 
 
+# A sequence of very many short texts teaches little context, so no sequence holds more pieces than this.
+SEQUENCE = packing.Capacity(tokens=1024, pieces=32)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents written mainly in one known language; texts without letters or without a main language go."""
     found = language.identify_languages(docs, language.fit_languages(docs))
@@ -43,8 +47,11 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in training sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, default_tokenizer_file(), with_ids=True)
+    """Token ids of all documents, placed in training sequences of 1,024 tokens and 32 pieces at most.
+
+    Attention cost has no limit of its own: one that a piece of 1,024 tokens keeps, any other sequence keeps too.
+    """
+    return packing.pack_documents(docs, default_tokenizer_file(), capacity=SEQUENCE, with_ids=True)
 
 
 STAGES = [

@@ -16,3 +16,8 @@ def test_copies_do_not_stay_as_short_or_blank_lines(spark):
     texts = [text, text, blank, blank, "Les.\nEn.", text + "\nWords that no other document has.", None]
     found = {r["doc_id"]: r["text"] for r in corpus_pipeline.new_lines(spark, documents(spark, texts), "").collect()}
     assert found == {0: text, 2: blank, 4: texts[4], 5: "Les.\n\n\nWords that no other document has."}
+
+
+def test_sequences_hold_a_limited_number_of_texts(spark):
+    rows = corpus_pipeline.packed(spark, documents(spark, ["word"] * 100), "").groupBy("sequence_id").count().collect()
+    assert sorted(r["count"] for r in rows) == [4, 32, 32, 32]

@@ -109,7 +109,7 @@ def shared_counts(docs: DataFrame, fragments: int, buckets: int, size: int = SHI
                 docs_known, known_counts = np.unique(doc[known], return_counts=True)
                 flagged = once[once_place == fragment]
                 for column, item in zip(columns, (
-                        fragment, np.concatenate([value[alone], flagged]).astype("<u4").tobytes(),
+                        fragment, np.concatenate([value[alone], flagged]).astype("<u8").tobytes(),
                         np.append(ids[docs_alone], np.uint64(0)).tobytes(), np.append(counts, len(flagged)).astype("<u4").tobytes(),
                         ids[docs_known].tobytes(), known_counts.astype("<u4").tobytes()), strict=True):
                     column.append(item)
@@ -120,7 +120,7 @@ def shared_counts(docs: DataFrame, fragments: int, buckets: int, size: int = SHI
         def flat(name: str, kind: str) -> np.ndarray:
             return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
-        token = flat("tokens", "<u4")
+        token = flat("tokens", "<u8")
         owner = np.repeat(flat("sets", "<u8"), flat("counts", "<u4"))
         order = np.lexsort((owner, token))
         token, owner = token[order], owner[order]

@@ -179,6 +179,14 @@ def test_near_duplicates_match_brute_force(spark, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_shared_shingles_of_long_texts_are_all_counted(spark):
+    # So many shingles that some agree in half of their hash's bits; the texts lie in different partitions.
+    text = " ".join(map(str, range(400_000)))
+    docs = spark.createDataFrame([(0, text, None, 1)], DOCS).union(spark.createDataFrame([(1, text + " end", None, 1)], DOCS))
+    shared = [r["shared"] for r in jaccard.shared_counts(docs, 1, 1).collect()]
+    assert shared == [400_000 - 4] * 2
+
+
 def test_benchmark_windows_match_brute_force(spark, odd):
     rng = random.Random(3)
     words = [rng.choice("abc") + rng.choice("xyz") for _ in range(200)]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, huffman, jaccard, language, line_dedup, packing, quality, toxicity, url_filter
+from . import decontamination, huffman, jaccard, language, licenses, line_dedup, packing, quality, toxicity, url_filter, whitening
 from .frames import crc_bucket, read_documents, stored
 from .tokens import default_tokenizer_file
 
@@ -16,6 +16,9 @@ URL_RULES = [
     url_filter.Rule("org", "/fr/", "allow"),
 ]
 
+# Wordings that must be found whatever else a scan for licenses finds.
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place every document's token pieces in sequences of 1,024 tokens."""
@@ -75,3 +78,29 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return jaccard.near_duplicates(read_documents(spark, tables_dir))
+
+
+def scanned_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names, and where the wordings in ``LICENSE_PHRASES`` stand."""
+    found = licenses.scan_licenses(read_documents(spark, tables_dir), LICENSE_PHRASES)
+    phrases = F.filter("detections", lambda d: d["rule"] == licenses.PHRASE)
+    starts = F.transform(phrases, lambda d: d["first_word"])
+
+    def labels(detections: Column | str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    return found.select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(phrases).alias("base_labels"), labels("detections").alias("labels"),
+                        F.coalesce(F.array_max(F.transform("detections", lambda d: d["sureness"])), F.lit(0.0)).alias("score"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding's place on the strongest components, in steps of 1/64 before whitening."""
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").where(whitening.finite_vector("embedding")).select("vec_id", steps.alias("steps"))
+    fitted = whitening.fit_whitening(vectors, "steps")
+    whitened = stored(whitening.whiten(vectors, "vec_id", "steps", fitted), "whitened")
+    shares = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances[:whitening.COMPONENTS]]).cast("array<double>")
+    places = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return places.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.rows).cast("long").alias("n"), "deviation", "whitened",
+                         F.get(shares, F.col("place")).alias("explained"), F.lit(whitening.identity_error(whitened)).cast("double").alias("identity_error"))

@@ -15,7 +15,7 @@ winner's density narrows as the field grows (σ ≈ 0.4 for two dozen runners),
 and h = 0.25 keeps the error far below 1e-12 there.
 
 The fit maximises the sum over valid races of log p of the winner.  Its
-gradient is analytic; Newton steps use a central-difference Hessian of that
+gradient is analytic; Newton steps use a difference Hessian of that
 gradient, and all trial coefficient vectors of a step are evaluated in one
 pass over the race-partitioned rows.
 """
@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowrank.functions.normal import log_cdf, log_pdf
+from flowrank.operators.races import whole_races
 from flowrank.operators.ranking import all_features_finite, valid_runners
 from flowrank.params import FEATURES
 
@@ -74,11 +75,11 @@ def winner_terms(x: np.ndarray, race_ids: np.ndarray, winner: np.ndarray, beta:
     w = np.flatnonzero(winner)
     kern = np.exp(log_pdf(d[w]) + s - a[w])
     p = GRID_STEP * kern.sum(axis=1)
-    hazard = np.exp(log_pdf(d) - a)
-    rivals = np.add.reduceat(hazard[:, :, None] * x[:, None, :], starts, axis=0) - hazard[w][:, :, None] * x[w][:, None, :]
-    own = d[w][:, :, None] * x[w][:, None, :]
-    grad = GRID_STEP * (kern[:, :, None] * (own - rivals)).sum(axis=1) / p[:, None]
-    return float(np.log(p).sum()), grad.sum(axis=0)
+    # Summed over the nodes first, each runner has one weight for its features.
+    share = GRID_STEP * kern / p[:, None]
+    weight = -(share[group] * np.exp(log_pdf(d) - a)).sum(axis=1)
+    weight[w] = (share * d[w]).sum(axis=1)
+    return float(np.log(p).sum()), weight @ x
 
 
 def probit_win_probabilities(features: DataFrame, beta: Sequence[float], feature_cols: Sequence[str] = FEATURES,
@@ -89,22 +90,18 @@ def probit_win_probabilities(features: DataFrame, beta: Sequence[float], feature
     scored = ok.where(F.col("_ok") == 1).select(
         "runner_id", race, sum((F.lit(float(b)) * F.col(f) for b, f in zip(beta, feature_cols)), F.lit(0.0)).alias("u"))
 
-    def kernel(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values([race, "runner_id"], kind="stable")
-        p = race_win_chances(pdf["u"].to_numpy(np.float64), pdf[race].to_numpy())
-        yield pd.DataFrame({"runner_id": pdf["runner_id"].to_numpy(), race: pdf[race].to_numpy(), "p_win": p})
+    def kernel(frames):
+        for block in whole_races(frames, race):
+            yield block[["runner_id", race]].assign(p_win=race_win_chances(block["u"].to_numpy(np.float64), block[race].to_numpy()))
 
-    return scored.repartition(race).mapInPandas(kernel, f"runner_id bigint, {race} bigint, p_win double")
+    return scored.repartition(race).sortWithinPartitions(race, "runner_id").mapInPandas(kernel, f"runner_id bigint, {race} bigint, p_win double")
 
 
 def prepare_winner_rows(features: DataFrame, feature_cols: Sequence[str] = FEATURES, race: str = "race_id") -> DataFrame:
     """Runners of valid races with a winner flag, partitioned by race and persisted for the fit."""
     rows = valid_runners(features, race, feature_cols).select(race, (F.col("rank") == 1).alias("winner"),
                                                              *feature_cols)
-    return rows.repartition(race).persist(StorageLevel.MEMORY_AND_DISK)
+    return rows.repartition(race).sortWithinPartitions(race).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def winner_totals(rows: DataFrame, betas: np.ndarray, feature_cols: Sequence[str] = FEATURES,
@@ -113,20 +110,15 @@ def winner_totals(rows: DataFrame, betas: np.ndarray, feature_cols: Sequence[str
     betas = np.atleast_2d(np.asarray(betas, dtype=np.float64))
     k = len(feature_cols)
 
-    def kernel(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values([race], kind="stable")
-        x = pdf[list(feature_cols)].to_numpy(np.float64)
-        ids = pdf[race].to_numpy()
-        win = pdf["winner"].to_numpy(bool)
-        lls, grads = [], []
-        for b in betas:
-            ll, g = winner_terms(x, ids, win, b)
-            lls.append(ll)
-            grads.append(g.tolist())
-        yield pd.DataFrame({"ll": [lls], "grad": [grads]})
+    def kernel(frames):
+        lls, grads = np.zeros(len(betas)), np.zeros((len(betas), k))
+        for block in whole_races(frames, race):
+            x, ids, win = block[list(feature_cols)].to_numpy(np.float64), block[race].to_numpy(), block["winner"].to_numpy(bool)
+            for i, b in enumerate(betas):
+                ll, gradient = winner_terms(x, ids, win, b)
+                lls[i] += ll
+                grads[i] += gradient
+        yield pd.DataFrame({"ll": [lls.tolist()], "grad": [grads.tolist()]})
 
     parts = rows.select(race, "winner", *feature_cols).mapInPandas(
         kernel, "ll array<double>, grad array<array<double>>").collect()

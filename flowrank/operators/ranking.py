@@ -28,22 +28,21 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowrank.operators.races import whole_races
 from flowrank.params import DISCOUNTS, DIRECT_FEATURES, FEATURES, INTERACTIONS
 from flowrank.sources.runners import distinct_runners
 
 OUTCOMES = ("null_value", "too_few_runners", "tied_place", "missing_place", "valid")
 
 
-def runner_features(runners: DataFrame) -> DataFrame:
-    """The fifteen-feature model row of every runner, with its race and finishing place.
+def feature_columns() -> list[Column]:
+    """The fifteen features; no intercept, scaling or centring, and a null input gives a null feature."""
+    return [*[F.col(c).cast("double").alias(c) for c in DIRECT_FEATURES], *[(F.col(a) * F.col(b)).alias(name) for name, a, b in INTERACTIONS]]
 
-    No intercept, scaling or centring; a null input gives a null feature.
-    """
-    interactions = [(F.col(a) * F.col(b)).alias(name) for name, a, b in INTERACTIONS]
-    return distinct_runners(runners).select(
-        "runner_id", "race_id", F.col("rank").cast("int").alias("rank"),
-        *[F.col(c).cast("double").alias(c) for c in DIRECT_FEATURES], *interactions,
-    )
+
+def runner_features(runners: DataFrame) -> DataFrame:
+    """The fifteen-feature model row of every runner, with its race and finishing place."""
+    return distinct_runners(runners).select("runner_id", "race_id", F.col("rank").cast("int").alias("rank"), *feature_columns())
 
 
 def _finite(c: Column) -> Column:
@@ -132,7 +131,7 @@ def prepare_fit_rows(features: DataFrame, discounts: Sequence[float] = DISCOUNTS
     return rows.repartition(race).sortWithinPartitions(race, "stage").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _utility(beta: Sequence[float], feature_cols: Sequence[str]) -> Column:
+def utility(beta: Sequence[float], feature_cols: Sequence[str]) -> Column:
     total = F.lit(0.0)
     for b, f in zip(beta, feature_cols):
         if b != 0.0:
@@ -140,19 +139,13 @@ def _utility(beta: Sequence[float], feature_cols: Sequence[str]) -> Column:
     return total
 
 
-def _partition_totals(batches, beta: np.ndarray, race: str, feature_cols: Sequence[str]):
-    """Partial totals of one partition of risk-set rows (all rows of a race share a partition)."""
-    frames = [b for b in batches if len(b)]
-    k = len(feature_cols)
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True).sort_values([race, "stage"], kind="stable")
+def _block_totals(pdf: pd.DataFrame, beta: np.ndarray, race: str, feature_cols: Sequence[str]) -> dict[str, np.ndarray]:
+    """Totals of the risk-set rows of some whole races, sorted by race and stage."""
     x = pdf[list(feature_cols)].to_numpy(dtype=np.float64)
     lam = pdf["discount"].to_numpy(dtype=np.float64)
     placed = pdf["placed"].to_numpy(dtype=bool)
-    keys = pdf[[race, "stage"]].to_numpy()
     new_group = np.ones(len(pdf), dtype=bool)
-    new_group[1:] = (keys[1:] != keys[:-1]).any(axis=1)
+    new_group[1:] = np.any([pdf[c].to_numpy()[1:] != pdf[c].to_numpy()[:-1] for c in (race, "stage")], axis=0)
     starts = np.flatnonzero(new_group)
     group = np.cumsum(new_group) - 1
     u = lam * (x @ beta)
@@ -163,14 +156,13 @@ def _partition_totals(batches, beta: np.ndarray, race: str, feature_cols: Sequen
     dev = x - mean[group]
     scale = lam * lam * w / s0[group]
     lam_g = lam[starts]
-    out = {
-        "ll": float(np.sum(u[placed]) - np.sum(m) - np.sum(np.log(s0))),
-        "observed": (lam[placed, None] * x[placed]).sum(axis=0).tolist(),
-        "expected": (lam_g[:, None] * mean).sum(axis=0).tolist(),
-        "information": (dev * dev * scale[:, None]).sum(axis=0).tolist(),
-        "matrix": ((dev * scale[:, None]).T @ dev).reshape(k * k).tolist(),
+    return {
+        "ll": np.sum(u[placed]) - np.sum(m) - np.sum(np.log(s0)),
+        "observed": (lam[placed, None] * x[placed]).sum(axis=0),
+        "expected": (lam_g[:, None] * mean).sum(axis=0),
+        "information": (dev * dev * scale[:, None]).sum(axis=0),
+        "matrix": ((dev * scale[:, None]).T @ dev).ravel(),
     }
-    yield pd.DataFrame([out])
 
 
 _TOTALS_SCHEMA = ("ll double, observed array<double>, expected array<double>, information array<double>, "
@@ -187,8 +179,8 @@ def stage_totals(rows: DataFrame, beta: Sequence[float], feature_cols: Sequence[
     risk-set softmax of ``λ x·β``.
 
     Each task reduces its race-partitioned rows with vectorised NumPy (an
-    Arrow-batched ``mapInPandas``) to one row of partial sums, and the driver
-    adds one row per partition.  Weights are ``exp`` of utilities less the
+    Arrow-batched ``mapInPandas``), some whole races at a time, to one row of
+    partial sums, and the driver adds one row per partition.  Weights are ``exp`` of utilities less the
     risk-set maximum, and variances are taken around the risk-set mean, so
     neither overflow nor cancellation occurs.
     """
@@ -196,8 +188,13 @@ def stage_totals(rows: DataFrame, beta: Sequence[float], feature_cols: Sequence[
     b = np.asarray(beta, dtype=np.float64)
     cols = [race, "stage", "discount", "placed", *feature_cols]
 
-    def kernel(batches):
-        return _partition_totals(batches, b, race, feature_cols)
+    def kernel(frames):
+        total = None
+        for block in whole_races(frames, race):
+            part = _block_totals(block, b, race, feature_cols)
+            total = part if total is None else {name: total[name] + value for name, value in part.items()}
+        if total is not None:
+            yield pd.DataFrame([{name: value.tolist() for name, value in total.items()}])
 
     parts = rows.select(*cols).mapInPandas(kernel, _TOTALS_SCHEMA).collect()
     ll = 0.0
@@ -228,6 +225,6 @@ def win_probabilities(features: DataFrame, beta: Sequence[float], feature_cols:
     """
     w = Window.partitionBy(race)
     ok = features.withColumn("_ok", F.min(F.when(all_features_finite(feature_cols), 1).otherwise(0)).over(w))
-    scored = ok.where(F.col("_ok") == 1).withColumn("_u", _utility(beta, feature_cols))
+    scored = ok.where(F.col("_ok") == 1).withColumn("_u", utility(beta, feature_cols))
     scored = scored.withColumn("_e", F.exp(F.col("_u") - F.max("_u").over(w)))
     return scored.withColumn("p_win", F.col("_e") / F.sum("_e").over(w)).drop("_ok", "_e")

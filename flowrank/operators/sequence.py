@@ -66,6 +66,19 @@ def heavy_key_chunks(df: DataFrame, key: str, time_col: str, rows_per_chunk: int
     return _stored(chunks.groupBy(key, "_hour").agg(F.collect_list("_chunk").alias("_chunks")), "key_chunks")
 
 
+def _placed(df: DataFrame, key: str, time_col: str, rows_per_chunk: int) -> DataFrame:
+    """Add ``_own``, the ``(start, number)`` of a heavy key's chunk that holds the row (null for other keys), and ``_sec``."""
+    chunks = heavy_key_chunks(df, key, time_col, rows_per_chunk)
+    timed = df.withColumn("_sec", epoch_seconds(F.col(time_col))).withColumn("_hour", _hour("_sec"))
+    own = F.array_max(F.filter("_chunks", lambda c: c["start"] <= F.col("_sec")))
+    return timed.join(chunks, [key, "_hour"], "left").withColumn("_own", own)
+
+
+def with_chunk(df: DataFrame, key: str, time_col: str, out: str = "chunk", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Add ``out``, the number of the row's chunk in order of time if its key is heavy, else null."""
+    return _placed(df, key, time_col, rows_per_chunk).select(*df.columns, F.col("_own.number").alias(out))
+
+
 def with_next(df: DataFrame, key: str, time_col: str, order: Sequence[str], carry: Sequence[str],
               next_col: str = "next", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Add ``next_col``, a struct of the ``carry`` columns of the next row of the same ``key``.
@@ -76,11 +89,7 @@ def with_next(df: DataFrame, key: str, time_col: str, order: Sequence[str], carr
     """
     if not order or order[0] != time_col:
         raise ValueError("the first order column must be the time column")
-    chunks = heavy_key_chunks(df, key, time_col, rows_per_chunk)
-    timed = df.withColumn("_sec", epoch_seconds(F.col(time_col))).withColumn("_hour", _hour("_sec"))
-    own = F.array_max(F.filter("_chunks", lambda c: c["start"] <= F.col("_sec")))
-    placed = timed.join(chunks, [key, "_hour"], "left").withColumn("_own", own)
-
+    placed = _placed(df, key, time_col, rows_per_chunk)
     number = F.coalesce("_own.number", F.lit(1))
     opens_chunk = (F.col("_own.start") == F.col("_sec")) & (number > 1)
     visits = F.when(opens_chunk, F.array(number, number - 1)).otherwise(F.array(number))

@@ -16,12 +16,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowrank.operators import ranking
+from flowrank.operators.races import forecast_places
 from flowrank.params import DISCOUNTS, FEATURES, FIT_STEPS, TRAINING_ROWS
 from flowrank.sources.runners import distinct_runners
 from flowrank.sources.tables import read_table
+from flowrank.sources.text import ENTRANT_SCHEMA, read_entrants_csv
 
 log = logging.getLogger(__name__)
 
+# A feature with less information than this has none that rounding leaves intact.
+LEAST_INFORMATION = 1e-6
+
 PREFIX_ORDER = ("date_value", "race_no", "race_id", "runner_id")
 
 
@@ -102,24 +107,32 @@ def information_diagonal(spark: SparkSession, tables: str, beta: Sequence[float]
     return _per_feature(spark, t["information"], "information")
 
 
+def fell(trace: Sequence[tuple], k: int) -> bool:
+    """Whether step ``k`` lowered the likelihood by more than rounding can."""
+    if k == 0 or trace[k][0] == trace[k - 1][0]:
+        return False
+    return trace[k][1] < trace[k - 1][1] - 1e-6 * abs(trace[k - 1][1])
+
+
 def diagonal_steps(rows: DataFrame, steps: int = FIT_STEPS, init: Sequence[float] | None = None,
                    feature_cols: Sequence[str] = FEATURES) -> list[tuple]:
     """Run ``steps`` simultaneous diagonal Newton updates; return ``(beta, log_likelihood)`` per iterate.
 
-    β ← β + (observed − expected) / information, per feature; a feature with
-    zero information keeps its value.  There is no convergence test, as in the
-    shipped model job; a fall of the likelihood is logged as a warning.
+    β ← β + (observed − expected) / information, per feature; a feature with less
+    than ``LEAST_INFORMATION`` keeps its value in that step.  There is no
+    convergence test, as in the shipped model job; a fall of the likelihood is
+    logged as a warning.
     """
     beta = _beta(init, len(feature_cols))
     trace = []
     for k in range(steps + 1):
         t = ranking.stage_totals(rows, beta, feature_cols)
         trace.append((list(beta), t["log_likelihood"]))
-        if k > 0 and t["log_likelihood"] < trace[-2][1]:
+        if fell(trace, k):
             log.warning("log-likelihood fell at step %d: %.6f -> %.6f", k, trace[-2][1], t["log_likelihood"])
         if k == steps:
             break
-        beta = [b + (o - e) / i if i != 0.0 else b
+        beta = [b + (o - e) / i if i >= LEAST_INFORMATION else b
                 for b, o, e, i in zip(beta, t["observed"], t["expected"], t["information"])]
     return trace
 
@@ -161,8 +174,10 @@ def newton_fit(rows: DataFrame, init: Sequence[float] | None = None, tol: float
         while True:
             cand = beta + scale * step
             t_new = ranking.stage_totals(rows, cand.tolist(), feature_cols, cross=True)
-            if t_new["log_likelihood"] >= t["log_likelihood"] - 1e-12 * abs(t["log_likelihood"]) or scale < 1e-6:
+            if t_new["log_likelihood"] >= t["log_likelihood"] - 1e-12 * abs(t["log_likelihood"]):
                 break
+            if scale < 1e-6:
+                raise NoMaximumError("no step raises the likelihood")
             scale /= 2.0
         moved = np.max(np.abs(cand - beta))
         beta, t = cand, t_new
@@ -174,6 +189,15 @@ def newton_fit(rows: DataFrame, init: Sequence[float] | None = None, tol: float
     raise NoMaximumError(f"no convergence in {max_iter} Newton steps")
 
 
+def report_races(features: DataFrame, report_dir: str | None = None) -> None:
+    """Log how many races are kept and dropped before a fit, and store the counts in ``report_dir`` if given."""
+    report = ranking.race_validation_report(features)
+    if report_dir:
+        report.write.mode("errorifexists").parquet(report_dir)
+    for r in report.collect():
+        log.info("races %s: %d (%d runners)", r["outcome"], r["races"], r["runners"])
+
+
 def _fit_rows(features: DataFrame) -> DataFrame:
     return ranking.prepare_fit_rows(features)
 
@@ -185,11 +209,7 @@ def fit_rank_logit(spark: SparkSession, tables: str, steps: int = FIT_STEPS, rep
     ``report_dir`` when given), so dropped races are visible before the fit.
     """
     features = runner_features(spark, tables)
-    report = ranking.race_validation_report(features)
-    if report_dir:
-        report.write.mode("errorifexists").parquet(report_dir)
-    for r in report.collect():
-        log.info("races %s: %d (%d runners)", r["outcome"], r["races"], r["runners"])
+    report_races(features, report_dir)
     rows = _fit_rows(features)
     try:
         trace = diagonal_steps(rows, steps)
@@ -205,7 +225,7 @@ def rank_logit_fit_trace(spark: SparkSession, tables: str, steps: int = FIT_STEP
         trace = diagonal_steps(rows, steps)
     finally:
         rows.unpersist()
-    out = [(k, ll, k > 0 and ll < trace[k - 1][1]) for k, (_, ll) in enumerate(trace)]
+    out = [(k, ll, fell(trace, k)) for k, (_, ll) in enumerate(trace)]
     return spark.createDataFrame(out, "iteration int, log_likelihood double, fell boolean")
 
 
@@ -264,18 +284,10 @@ def fit_rank_logit_prefix(spark: SparkSession, tables: str, n: int = TRAINING_RO
     return _per_feature(spark, trace[-1][0], "coefficient")
 
 
-def _diagonal_beta(features: DataFrame, steps: int = FIT_STEPS) -> list[float]:
-    rows = _fit_rows(features)
-    try:
-        return diagonal_steps(rows, steps)[-1][0]
-    finally:
-        rows.unpersist()
-
-
 def win_probabilities(spark: SparkSession, tables: str, beta: Sequence[float] | None = None) -> DataFrame:
-    """Each runner's chance of winning under the rank-ordered logit (default: the five-step fit)."""
+    """Each runner's chance of winning under the rank-ordered logit (default: the converged fit)."""
     features = runner_features(spark, tables)
-    b = _diagonal_beta(features) if beta is None else _beta(beta)
+    b = converged_beta(features) if beta is None else _beta(beta)
     return ranking.win_probabilities(features, b).select("runner_id", "race_id", "p_win")
 
 
@@ -305,15 +317,48 @@ def predicted_winners(spark: SparkSession, tables: str) -> DataFrame:
     return _race_picks(valid, beta).select("race_id", "pick_runner_id", "pick_p_win", "winner_runner_id", "hit")
 
 
+def dated_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Feature rows with ``race_date``, the least date among the rows of the race."""
+    raw = distinct_runners(runners(spark, tables))
+    return ranking.runner_features(raw).join(raw.groupBy("race_id").agg(F.min("date_value").alias("race_date")), "race_id")
+
+
+def race_forecasts(spark: SparkSession, tables: str, day: int = 20120901, report_dir: str | None = None) -> DataFrame:
+    """Fit on the races before ``day`` and give each later runner's chances of the first three places.
+
+    Later races need at least three runners, all with finite features; how they
+    ended plays no part.  The training races are checked and reported first.
+    """
+    features = dated_features(spark, tables)
+    past = features.where(F.col("race_date") < day)
+    report_races(past, report_dir)
+    beta = converged_beta(past)
+    known = F.min(F.when(ranking.all_features_finite(), 1).otherwise(0))
+    open_races = features.where(F.col("race_date") >= day).groupBy("race_id").agg(F.count(F.lit(1)).alias("_runners"), known.alias("_known"))
+    starters = features.join(open_races.where("_runners >= 3 and _known = 1").select("race_id"), "race_id")
+    return forecast_places(starters.select("runner_id", "race_id", ranking.utility(beta, FEATURES).alias("utility")))
+
+
+def fit_runners_csv(spark: SparkSession, path: str, report_dir: str | None = None) -> DataFrame:
+    """The maximum-likelihood coefficients from a runners export in CSV, which has no race or runner ids.
+
+    Every line is a runner, even if two are equal, and a race is all lines with
+    one meeting date and race number.  The races are checked and reported first.
+    """
+    lines = read_entrants_csv(spark, path, ENTRANT_SCHEMA)
+    race = F.concat_ws("/", F.coalesce("date_value", F.lit("")), F.coalesce("race_no", F.lit("")))
+    features = lines.select(race.alias("race_id"), "rank", *ranking.feature_columns())
+    report_races(features, report_dir)
+    return _per_feature(spark, converged_beta(features), "coefficient")
+
+
 def holdout_evaluation(spark: SparkSession, tables: str, split_date: int = 20120901) -> DataFrame:
     """Fit on races before ``split_date`` and score the races from it on.
 
     Reports the test log-likelihood of the winners, how often the favourite
     won, and the accuracy of picking a runner at random.
     """
-    raw = distinct_runners(runners(spark, tables))
-    race_date = raw.groupBy("race_id").agg(F.min("date_value").alias("race_date"))
-    features = ranking.runner_features(raw).join(race_date, "race_id")
+    features = dated_features(spark, tables)
     valid = ranking.valid_runners(features)
     train = valid.where(F.col("race_date") < split_date)
     test = valid.where(F.col("race_date") >= split_date)
@@ -360,7 +405,9 @@ def probit_newton_fit(rows: DataFrame, feature_cols: Sequence[str] = FEATURES, i
         eps = 1e-6 * np.maximum(1.0, np.abs(beta))
         trial = np.vstack([beta, beta + np.diag(eps)])
         ll, grad = winner_totals(rows, trial, feature_cols)
-        if base_ll is not None and ll[0] < base_ll - 1e-12 * abs(base_ll) and scale > 1e-6:
+        if base_ll is not None and ll[0] < base_ll - 1e-12 * abs(base_ll):
+            if scale < 1e-6:
+                raise NoMaximumError("no step raises the probit likelihood")
             scale /= 2.0
             beta = beta - scale * step
             continue

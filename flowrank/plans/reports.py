@@ -9,16 +9,17 @@ name pool under that name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowrank.functions.timeparse import bucket_label, bucket_minutes
+from flowrank.functions.timeparse import bucket_label, bucket_minutes, epoch_seconds, from_epoch_seconds
 from flowrank.operators.measures import (
     average_daily_count,
     check_periods,
     daily_average,
     expanded_count,
     in_out_averages,
+    period_of,
     scaled,
     tag_periods,
     top_k_per_group,
@@ -277,3 +278,70 @@ def frequent_riders(trips: DataFrame, n: int = 100) -> DataFrame:
     per_card = trips.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("trips"), F.count_distinct("date").alias("active_days"))
     return per_card.orderBy(F.col("trips").desc(), F.col("card_id").asc()).limit(n)
+
+
+def daily_flow_revisions(log: DataFrame, coverage: float = COVERAGE, multiplier: float = NETWORK_MULTIPLIER) -> DataFrame:
+    """How the network volume of each day changed from one receiving date to the next.
+
+    ``log`` has trips with the dates from and until which they were known (see
+    :mod:`flowrank.operators.trip_log`).  One row per day and receiving date on
+    which the day's scaled volume changed.
+    """
+    steps = F.array(F.struct(F.col("known_from").alias("as_of"), F.lit(1).alias("_step")), F.struct(F.col("known_until").alias("as_of"), F.lit(-1).alias("_step")))
+    changed = log.select(F.to_date("o_time").alias("date"), F.inline(steps)).where(F.col("as_of").isNotNull())
+    per_date = changed.groupBy("date", "as_of").agg(F.sum("_step").alias("_step"))
+    in_order = Window.partitionBy("date").orderBy("as_of")
+    flows = per_date.withColumn("flow", scaled(F.sum("_step").over(in_order), coverage, multiplier))
+    return flows.select("date", "as_of", "flow", (F.col("flow") - F.lag("flow", 1, 0).over(in_order)).alias("change")).where(F.col("change") != 0)
+
+
+def network_occupancy(trips: DataFrame, minutes: int = BUCKET_MINUTES, coverage: float = COVERAGE, multiplier: float = NETWORK_MULTIPLIER) -> DataFrame:
+    """Trips under way, and passengers scaled from them, at every full ``minutes`` with any.
+
+    A trip counts from its entry to just before its exit.  It gives one row where
+    it starts and one where it ends, however long it lasts, and those are summed
+    per instant before anything is put in order.  Running sums then go over days
+    and within each day, so no task orders all instants.
+    """
+    step, per_day = minutes * 60, 24 * 60 // minutes
+    first, end = (F.ceil(epoch_seconds(c) / step) for c in ("o_time", "d_time"))
+    ends = F.array(F.struct(first.alias("at"), F.lit(1).alias("_step")), F.struct(end.alias("at"), F.lit(-1).alias("_step")))
+    changes = trips.where(first < end).select(F.inline(ends)).groupBy("at").agg(F.sum("_step").alias("_step")).withColumn("_day", F.floor(F.col("at") / per_day))
+
+    days = changes.groupBy("_day").agg(F.sum("_step").alias("_sum"), F.min("at").alias("_opens"))
+    by_day = Window.orderBy("_day")
+    days = days.select("_day", (F.sum("_sum").over(by_day) - F.col("_sum")).alias("_before"), F.lead("_opens").over(by_day).alias("_next_day"))
+    in_day = Window.partitionBy("_day").orderBy("at")
+    counts = changes.join(days, "_day").select("at", (F.col("_before") + F.sum("_step").over(in_day)).alias("trips"),
+                                               F.coalesce(F.lead("at").over(in_day), "_next_day").alias("_until"))
+    # The count holds until the next change.
+    instants = counts.where("trips > 0").select(F.explode(F.sequence("at", F.col("_until") - 1)).alias("at"), "trips")
+    return instants.select(from_epoch_seconds(F.col("at") * step).alias("instant"), "trips", scaled("trips", coverage, multiplier).alias("passengers"))
+
+
+def passenger_attributes(trips: DataFrame, periods=RUSH_PERIODS) -> DataFrame:
+    """One row per card: how much, when, where and how long it travels.
+
+    Trips are first summed per card and station pair and per card and date.  A
+    card has no more of those than there are pairs and dates, so a card with very
+    many trips is summed up where its trips lie.
+    """
+    is_rush = F.size(period_of("o_time", periods)) > 0
+    pair = F.struct(F.col("origin_id").alias("_from"), F.col("destination_id").alias("_to"), F.lit(None).cast("date").alias("_date"))
+    day = F.struct(F.lit(None).cast("string").alias("_from"), F.lit(None).cast("string").alias("_to"), F.col("date").alias("_date"))
+    rows = trips.select("card_id", "o_time", "duration_s", (F.col("day_type") == "weekday").alias("_weekday"), is_rush.alias("_rush"), F.inline(F.array(pair, day)))
+    parts = rows.groupBy("card_id", "_from", "_to", "_date").agg(
+        F.count(F.lit(1)).alias("_trips"), F.min("o_time").alias("_first"), F.max("o_time").alias("_last"), F.sum("duration_s").alias("_seconds"),
+        F.count_if("_weekday").alias("_weekdays"), F.count_if("_rush").alias("_rushes"))
+    is_pair = F.col("_date").isNull()
+
+    def total(column: str):
+        return F.sum(F.when(is_pair, F.col(column)))
+
+    usual = F.min(F.when(is_pair, F.struct(-F.col("_trips"), F.col("_from").alias("origin"), F.col("_to").alias("destination"))))
+    cards = parts.groupBy("card_id").agg(
+        total("_trips").alias("trips"), F.count("_date").alias("active_days"), F.min("_first").alias("first_trip"), F.max("_last").alias("last_trip"),
+        F.size(F.array_union(F.collect_set("_from"), F.collect_set("_to"))).cast("bigint").alias("stations_used"), usual.alias("_usual"),
+        total("_weekdays").alias("weekday_trips"), total("_rushes").alias("rush_trips"), total("_seconds").alias("_seconds"))
+    return cards.select("card_id", "trips", "active_days", "first_trip", "last_trip", "stations_used", F.col("_usual.origin").alias("usual_origin_id"),
+                        F.col("_usual.destination").alias("usual_destination_id"), "weekday_trips", "rush_trips", (F.col("_seconds") / F.col("trips")).alias("mean_duration_s"))

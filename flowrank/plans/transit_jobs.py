@@ -13,25 +13,29 @@ the stored trips.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowrank.operators import trips as trip_ops
 from flowrank.operators.sequence import DEFAULT_ROWS_PER_CHUNK, with_next
+from flowrank.operators.trip_log import trip_log
 from flowrank.params import COVERAGE, ENTRY, EXIT, NETWORK_MULTIPLIER, RUSH_PERIODS, TOP_K
 from flowrank.plans import reports
 from flowrank.session import fresh_dir
 from flowrank.sources import taps as tap_src
 from flowrank.sources.calendar import calendar_by_date, load_calendar
 from flowrank.sources.sinks import path_exists, read_back, write_report, write_table
-from flowrank.sources.tables import read_table
+from flowrank.sources.tables import read_table, spread
 from flowrank.sources.tap_lines import (
     judged_tap_lines,
     legacy_taps_from_judged,
     quarantined_lines_from_judged,
     split_tap_lines as split_lines,
 )
+from flowrank.sources.text import TAP_TEXT_FIELDS, read_delimited_taps
 
 
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
@@ -423,6 +427,19 @@ def frequent_riders(spark, tables, n=100, out_dir=None):
     return _over_trips(spark, tables, lambda t, s: reports.frequent_riders(t, n), out_dir, "frequent_riders")
 
 
+def network_occupancy(spark, tables, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.network_occupancy(t), out_dir, "network_occupancy", ["instant"])
+
+
+def passenger_attributes(spark, tables, periods=RUSH_PERIODS, out_dir=None):
+    return _over_trips(spark, tables, lambda t, s: reports.passenger_attributes(t, periods), out_dir, "passenger_attributes")
+
+
+def daily_flow_revisions(spark, tables, out_dir=None, rows_per_chunk=DEFAULT_ROWS_PER_CHUNK):
+    """How each day's network volume changed as late taps arrived, from one log of trips for all receiving dates."""
+    return _over_clean(spark, tables, lambda clean: reports.daily_flow_revisions(trip_log(clean, rows_per_chunk=rows_per_chunk)), out_dir, "daily_flow_revisions")
+
+
 # ---------------------------------------------------------------- estimates
 
 
@@ -533,10 +550,37 @@ def run_report(spark: SparkSession, tables: str, report: str = "daily_flow", out
     ``pattern`` is the save-day filter: a regular expression the trip date
     (``yyyy-MM-dd``) must match as a whole; it applies after pairing.
     """
-    trips = trips_table(spark, tables)
+    return _write_chosen(trips_table(spark, tables), stations(spark, tables), report, out_dir, pattern, k, size, periods, level, fmt)
+
+
+def report_from_tap_files(spark: SparkSession, path: str, stations_df: DataFrame, calendar_df: DataFrame,
+                          report: str = "top_rush_stations", out_dir: str | None = None, sep: str = ",",
+                          fields: Sequence[str] = TAP_TEXT_FIELDS, pattern: str | None = "2017-04-.*", k: int = TOP_K,
+                          size="15min", periods=RUSH_PERIODS, level: str = "district", fmt: str = "parquet") -> DataFrame:
+    """Write one chosen report straight from delimited tap text files.
+
+    ``fields`` names the fields of a line by position; ``card_id``, ``deal_time``,
+    ``station_id`` and ``type`` must be among them.  Lines are checked like taps of
+    the clearing feed.  They carry no record number, so equal taps count once and
+    neither repeated lines nor their order matter.  ``calendar_df`` is the parsed
+    day-type list.
+    """
+    missing = {"card_id", "deal_time", "station_id", "type"} - set(fields)
+    if missing:
+        raise ValueError(f"fields must name {sorted(missing)}")
+    clean = tap_src.clean_text_taps(spread(read_delimited_taps(spark, path, sep, fields), spark)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _write_chosen(trip_ops.build_trips(clean, stations_df, calendar_df), stations_df, report, out_dir, pattern, k, size, periods, level, fmt)
+    finally:
+        clean.unpersist()
+
+
+def _write_chosen(trips: DataFrame, stations_df: DataFrame, report: str, out_dir: str | None, pattern: str | None, k: int, size,
+                  periods, level: str, fmt: str) -> DataFrame:
+    spark = trips.sparkSession
     if pattern:
         trips = trips.where(F.date_format("date", "yyyy-MM-dd").rlike(f"^(?:{pattern})$"))
-    df = report_frame(report, trips, stations(spark, tables), k, size, periods, level)
+    df = report_frame(report, trips, stations_df, k, size, periods, level)
     out = _out(spark, out_dir, _BY_OLD_NAME.get(report, report))
     write_report(df, out, fmt)
     if fmt == "csv":

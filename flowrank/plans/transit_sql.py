@@ -373,6 +373,33 @@ FREQUENT_RIDERS = _over_trips("""
     FROM trips GROUP BY card_id ORDER BY trips DESC, card_id LIMIT 100
 """)
 
+PASSENGER_ATTRIBUTES = _over_trips("""
+    WITH counted AS (SELECT card_id, origin_id, destination_id, count(*) AS n FROM trips GROUP BY ALL),
+    pairs AS (SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY n DESC, origin_id, destination_id) AS rn FROM counted),
+    used AS (SELECT card_id, count(DISTINCT station_id) AS stations_used
+             FROM (SELECT card_id, origin_id AS station_id FROM trips UNION ALL SELECT card_id, destination_id FROM trips) GROUP BY ALL)
+    SELECT t.card_id, count(*) AS trips, count(DISTINCT date) AS active_days, min(o_time) AS first_trip, max(o_time) AS last_trip,
+           any_value(u.stations_used) AS stations_used, any_value(p.origin_id) AS usual_origin_id, any_value(p.destination_id) AS usual_destination_id,
+           count(*) FILTER (WHERE day_type = 'weekday') AS weekday_trips, count(*) FILTER (WHERE period IS NOT NULL) AS rush_trips, avg(duration_s) AS mean_duration_s
+    FROM zoned t JOIN pairs p ON p.card_id = t.card_id AND p.rn = 1 JOIN used u ON u.card_id = t.card_id GROUP BY t.card_id
+""")
+
+NETWORK_OCCUPANCY = _over_trips(f"""
+    WITH instants AS (SELECT unnest(generate_series(time_bucket(INTERVAL 15 minutes, o_time), d_time, INTERVAL 15 minutes)) AS instant, o_time, d_time FROM trips)
+    SELECT instant, count(*) AS trips, {_flow(network=True)} AS passengers FROM instants WHERE o_time <= instant AND instant < d_time GROUP BY instant
+""")
+
+# Pairs the taps known on every receiving date anew.
+DAILY_FLOW_REVISIONS = _over_taps(f"""
+    WITH days AS (SELECT DISTINCT CAST(received_at AS DATE) AS as_of FROM taps),
+    seq AS (SELECT as_of, CAST(tap_time AS DATE) AS date, type, lead(type) OVER w AS next_type FROM clean_taps JOIN days ON CAST(received_at AS DATE) <= as_of
+            WHERE type IN ('21', '22') WINDOW w AS (PARTITION BY as_of, card_id ORDER BY tap_time, CASE WHEN type = '22' THEN 0 ELSE 1 END, station_id, tap_id)),
+    flows AS (SELECT as_of, date, {_flow(network=True)} AS flow FROM seq WHERE type = '21' AND next_type = '22' GROUP BY ALL),
+    every AS (SELECT as_of, date, coalesce(flow, 0) AS flow FROM days CROSS JOIN (SELECT DISTINCT date FROM flows) LEFT JOIN flows USING (as_of, date)),
+    changes AS (SELECT date, as_of, flow, flow - coalesce(lag(flow) OVER (PARTITION BY date ORDER BY as_of), 0) AS change FROM every)
+    SELECT * FROM changes WHERE change <> 0
+""")
+
 SPLIT_TAP_LINES = """
 WITH parts AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM tap_lines WHERE line <> '')
 SELECT file_name, line_no,

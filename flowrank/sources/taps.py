@@ -94,6 +94,17 @@ def clean_taps(raw: DataFrame) -> DataFrame:
     return clean_from_judged(judged_taps(raw))
 
 
+def clean_text_taps(lines: DataFrame) -> DataFrame:
+    """Clean taps from text records, which have neither a record number nor an arrival time.
+
+    Records of one card, time, station and kind are one tap; its ``tap_id`` is a
+    hash of those.
+    """
+    valid = with_tap_time(lines.select("card_id", "deal_time", "station_id", "type")).where(failed_check().isNull())
+    taps = valid.select(F.trim("card_id").alias("card_id"), "tap_time", F.to_date("tap_time").alias("tap_date"), F.trim("station_id").alias("station_id"), F.trim("type").alias("type"))
+    return taps.distinct().withColumn("tap_id", F.xxhash64("card_id", "tap_time", "station_id", "type"))
+
+
 def quarantined_taps(raw: DataFrame) -> DataFrame:
     """The quarantine: one row per ``tap_id`` whose first copy fails a check."""
     return quarantine_from_judged(judged_taps(raw))

@@ -43,6 +43,12 @@ ENTRANT_COLUMNS = {
     "Rank": "rank",
 }
 
+# The export's columns as text for what names a race, and as numbers for the rest.
+ENTRANT_SCHEMA = T.StructType([
+    T.StructField(name, T.StringType() if name in ("DateValue", "Raceno") else T.IntegerType() if name == "Rank" else T.DoubleType())
+    for name in ENTRANT_COLUMNS
+])
+
 
 def read_delimited_taps(spark: SparkSession, path: str, sep: str = ",",
                         fields: Sequence[str] = TAP_TEXT_FIELDS) -> DataFrame:
@@ -85,10 +91,11 @@ def read_calendar_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_entrants_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A runners export with a header line; ``NA`` is null and original column names are renamed.
 
-    Without ``schema`` the column types are inferred, which costs one extra pass.
+    Columns are found by position with ``schema``, whose names must be those of
+    the header.  Without it the column types are inferred, which costs one extra pass.
     """
     reader = spark.read.option("header", "true").option("nullValue", "NA")
-    df = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", "true").csv(path)
+    df = reader.option("enforceSchema", "false").schema(schema).csv(path) if schema is not None else reader.option("inferSchema", "true").csv(path)
     for old, new in ENTRANT_COLUMNS.items():
         if old in df.columns:
             df = df.withColumnRenamed(old, new)

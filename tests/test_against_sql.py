@@ -54,6 +54,9 @@ CASES = [
     ("top_od_ties", J.top_od_ties, S.TOP_OD_TIES),
     ("traffic_zone_od", J.traffic_zone_od, S.TRAFFIC_ZONE_OD),
     ("refused_tap_lines", J.refused_tap_lines, S.REFUSED_TAP_LINES),
+    ("network_occupancy", J.network_occupancy, S.NETWORK_OCCUPANCY),
+    ("passenger_attributes", J.passenger_attributes, S.PASSENGER_ATTRIBUTES),
+    ("daily_flow_revisions", J.daily_flow_revisions, S.DAILY_FLOW_REVISIONS),
     ("runner_features", M.runner_features, MS.RUNNER_FEATURES),
     ("race_validation_report", M.race_validation_report, MS.RACE_VALIDATION_REPORT),
     ("training_prefix", M.training_prefix, MS.TRAINING_PREFIX),
@@ -71,7 +74,7 @@ def test_small_tables(spark, small_tables, name, job, sql):
 
 ODD_CASES = [c for c in CASES if c[0] in {
     "ingest_taps", "tap_quality_report", "build_trips", "top_od", "station_in_out", "zone_in_out_peak",
-    "unmatched_taps", "station_transition_counts", "race_validation_report", "observed_totals", "split_tap_lines",
+    "network_occupancy", "passenger_attributes", "daily_flow_revisions", "unmatched_taps", "station_transition_counts", "race_validation_report", "observed_totals", "split_tap_lines",
 }]
 
 

@@ -110,7 +110,7 @@ def test_lines_within_edits_of_an_earlier_one_go(spark, edits):
         return text
 
     rows = [(i, "\n".join(changed(rng.choice(base)) for _ in range(3)), None, 1) for i in range(40)]
-    found = {r["doc_id"]: r["text"] for r in line_dedup.deduplicate_lines(spark.createDataFrame(rows, DOCS), edits).collect()}
+    found = {r["doc_id"]: r["text"] for r in line_dedup.deduplicate_lines(spark.createDataFrame(rows, DOCS), {30: edits}, breaks="").collect()}
     seen = []
     for doc_id, text, _, _ in rows:
         kept = []
@@ -122,32 +122,35 @@ def test_lines_within_edits_of_an_earlier_one_go(spark, edits):
 
 
 def test_lines_with_changed_words_go(spark):
-    # Made-up words; every second document repeats a line of the one before it with one or two words changed.
+    # Made-up words; every second document repeats a line of the one before it with some words changed, added or left out.
     rng = random.Random(5)
 
     def word():
         return "".join(rng.choice("etainorslhd") for _ in range(rng.randrange(2, 9)))
 
     rows, near = [], set()
-    for i in range(0, 120, 2):
-        words = [word() for _ in range(rng.choice([18, 40, 90, 250]))]
+    for i in range(0, 300, 2):
+        words = [word() for _ in range(rng.choice([12, 19, 20, 39, 40, 41, 90, 250]))]
         changed = list(words)
-        for at in rng.sample(range(len(words)), rng.choice([1, 2])):
-            changed[at] = word()
-        one, other = " ".join(words), " ".join(changed)
-        rows += [(i, one, None, 1), (i + 1, other, None, 1)]
-        if edit_distance(one, other) <= max(1, max(len(one), len(other)) // 20):
+        for _ in range(rng.choice([1, 1, 2, 2, 3])):
+            at = rng.randrange(len(changed))
+            changed[at:at + 1] = rng.choice([[word()], [], [changed[at], word()]])
+        rows += [(i, " ".join(words), None, 1), (i + 1, " ".join(changed), None, 1)]
+        shorter = min(len(words), len(changed))
+        if words == changed or edit_distance(words, changed) <= (2 if shorter >= 40 else 1 if shorter >= 20 else 0):
             near.add(i + 1)
-    # Edits spread evenly, so that no long stretch stays, in words and in text without spaces.
-    for i, letters in ((200, "etaino rsl"), (202, "etainorsl")):
-        text = "".join(rng.choice(letters) for _ in range(400))
-        rows += [(i, text, None, 1), (i + 1, "".join("x" if at % 20 == 10 else c for at, c in enumerate(text)), None, 1)]
-        near.add(i + 1)
     found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, DOCS))
-    assert len(near) > 30
+    assert 50 < len(near) < 130
     assert {r["doc_id"] for r in found.where("n_removed = 1").collect()} == near
 
 
+def test_lines_keep_columns_of_any_name(spark):
+    rows = [(1, "a line of text\nanother line here", 7, 8, 9, 10), (2, "a line of text\nshort", 7, 8, 9, 10)]
+    names = "doc_id long, text string, kept int, row int, n_removed int, stays int"
+    found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, names)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(1, rows[0][1], 7, 8, 10, 2, 0), (2, "short", 7, 8, 10, 2, 1)]
+
+
 def test_odd_lines(odd, empty):
     found = {r["doc_id"]: r["text"] for r in line_dedup.deduplicate_lines(odd).collect()}
     assert found == dict(enumerate(ODD))

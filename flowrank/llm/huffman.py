@@ -15,9 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_dir
 from .frames import map_batches, stored
 from .tokens import encoder
 from .words import ragged, text_slices
@@ -126,12 +127,17 @@ def decode_documents(payload: np.ndarray, byte_starts: np.ndarray, n_tokens: np.
     return out
 
 
+MAX_ID = (1 << 16) - 1
+
+
 def token_blobs(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """``doc_id, n_tokens, ids``: each document's ids and ``end_id`` as little-endian 16-bit integers."""
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for row, end, texts in text_slices(batch.column(1)):
             ids, bounds = encoder(tokenizer_file).encode(texts)
+            if len(ids) and ids.max() > MAX_ID:
+                raise ValueError(f"token files hold ids up to {MAX_ID}, but the tokenizer gave {ids.max()}")
             ids = np.insert(ids, bounds[1:], end_id).astype("<u2")
             bounds = bounds + np.arange(len(bounds))
             blobs = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((bounds * 2).astype(np.int32)), pa.py_buffer(ids)])
@@ -167,12 +173,12 @@ def count_ids(blobs: DataFrame) -> np.ndarray:
     return counts
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> tuple[DataFrame, np.ndarray]:
-    """Encode all documents into files of blocks in ascending ``doc_id`` order.
+def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> str:
+    """Encode all documents into files of blocks in ascending ``doc_id`` order and return their folder.
 
-    A null text counts as empty and holds only ``end_id``.  Returns the written
-    blocks (``BLOCK_SCHEMA``) and the code length of every id, which is all a
-    reader needs besides the files.
+    A null text counts as empty and holds only ``end_id``.  The folder has the
+    ``blocks`` (``BLOCK_SCHEMA``) and, in ``code_lengths``, how many bits the code of
+    each id has, which is all that a reader needs.
     """
     blobs = stored(token_blobs(docs, tokenizer_file, end_id), "token-ids")
     counts = count_ids(blobs)
@@ -211,17 +217,27 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = 0) ->
         if held:
             yield block()
 
-    coded = map_batches(blobs, code, "doc_id long, n_tokens long, checkpoints binary, payload binary")
     files = max(1, int(counts.sum() // TOKENS_PER_FILE))
-    ordered = coded.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "n_tokens")
-    return stored(ordered.mapInArrow(blocks, BLOCK_SCHEMA), "token-files"), lengths
+    # Finding the ranges reads the documents once more, so they are put in order before they are coded.
+    ordered = blobs.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "n_tokens")
+    coded = map_batches(ordered, code, "doc_id long, n_tokens long, checkpoints binary, payload binary")
+    path = fresh_dir(docs.sparkSession, "token-files")
+    coded.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
+    used = np.flatnonzero(lengths)
+    table = docs.sparkSession.createDataFrame(list(zip(used.tolist(), lengths[used].tolist(), strict=True)), "id int, bits int")
+    table.coalesce(1).write.parquet(f"{path}/code_lengths")
+    return path
 
 
 SLICE_IDS = 1_000_000
 
 
-def read_token_files(files: DataFrame, lengths: np.ndarray) -> DataFrame:
-    """Decode blocks to ``doc_id, start, n_tokens, ids_crc32``; ``start`` counts the ids of all documents before."""
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Decode a folder of token files to ``doc_id, start, n_tokens, ids_crc32``; ``start`` counts the ids of all documents before."""
+    files = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
+    lengths = np.zeros(1 << 16, np.uint8)
+    for row in spark.read.schema("id int, bits int").parquet(f"{path}/code_lengths").collect():
+        lengths[row["id"]] = row["bits"]
     symbols, sizes = decode_table(lengths)
     last = F.max(F.struct("block_no", (F.col("first_token") + F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)).alias("end")))
     totals = sorted((r["file_no"], r["end"]) for r in files.groupBy("file_no").agg(last["end"].alias("end")).collect())

@@ -43,7 +43,7 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as Huffman-coded token files and read them back."""
-    return huffman.read_token_files(*huffman.write_token_files(read_documents(spark, tables_dir), default_tokenizer_file()))
+    return huffman.read_token_files(spark, huffman.write_token_files(read_documents(spark, tables_dir), default_tokenizer_file()))
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

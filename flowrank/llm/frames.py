@@ -42,6 +42,15 @@ def crc_bucket(key: str, modulus: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % modulus
 
 
+# Steps in which the share of a sample is measured, fine enough for any number of rows.
+_STEPS = 1 << 60
+
+
+def _place(key: str) -> Column:
+    """A row's place among the steps, by a hash of ``key``."""
+    return F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(_STEPS))
+
+
 def bounded_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
     """About ``limit`` rows of ``df``, or all if it has no more; the same rows on every run.
 
@@ -51,7 +60,7 @@ def bounded_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
     rows = df.count()
     if rows <= limit:
         return df
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(1_000_000 * limit / rows))
+    return df.where(_place(key) < _STEPS * limit // rows)
 
 
 def bounded_samples(df: DataFrame, key: str, group: str, limit: int) -> DataFrame:
@@ -60,12 +69,10 @@ def bounded_samples(df: DataFrame, key: str, group: str, limit: int) -> DataFram
     The groups are counted on the driver, so ``group`` should have few values.
     """
     large = df.groupBy(group).count().where(F.col("count") > limit).collect()
-    steps = 1 << 40
-    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(steps))
     if not large:
         return df
-    shares = df.sparkSession.createDataFrame([(r[group], steps * limit // r["count"]) for r in large], f"{group} string, _share long")
-    return df.join(F.broadcast(shares), group, "left").where(F.col("_share").isNull() | (place < F.col("_share"))).select(df.columns)
+    shares = df.sparkSession.createDataFrame([(r[group], _STEPS * limit // r["count"]) for r in large], f"{group} string, _share long")
+    return df.join(F.broadcast(shares), group, "left").where(F.col("_share").isNull() | (_place(key) < F.col("_share"))).select(df.columns)
 
 
 def small_enough(df: DataFrame, limit: int) -> DataFrame:

@@ -185,8 +185,10 @@ def _linked(pairs: DataFrame, parts: DataFrame, threshold: int) -> DataFrame:
     """Those of the pairs ``a, b, n_a, n_b`` that reach the threshold, by summed overlaps of the fragments."""
     left = parts.select(F.col("id").alias("a"), "fragment", F.col("tokens").alias("tokens_a"))
     right = parts.select(F.col("id").alias("b"), "fragment", F.col("tokens").alias("tokens_b"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", F.size(F.array_intersect("tokens_a", "tokens_b")).alias("overlap"))
-    summed = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("overlap").alias("overlap"))
+    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("tokens_a", "tokens_b")).alias("overlap"))
+    # Repeated rows of a document have each fragment more than once.
+    once = partial.groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max("overlap").alias("overlap"))
+    summed = once.groupBy("a", "b", "n_a", "n_b").agg(F.sum("overlap").alias("overlap"))
     return summed.where(100 * F.col("overlap") >= threshold * (F.col("n_a") + F.col("n_b") - F.col("overlap"))).select("a", "b")
 
 
@@ -234,7 +236,8 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, size: int = SHI
     Documents link if the intersection of their sets of ``size``-word shingles is
     at least ``threshold`` percent of the union.  ``component_id`` is the smallest
     ``doc_id`` that links lead to.  A text with fewer words is one shingle; a null
-    text or one without words has none and links with nothing.
+    text or one without words has none and links with nothing.  Repeated rows change
+    no link.
     """
     sets = stored(shingle_sets(docs, size), "shingle-sets")
     rows, total = sets.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()

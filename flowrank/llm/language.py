@@ -8,12 +8,12 @@ language must raise the log-likelihood by more than its penalty.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from .words import Texts, text_slices
 TRAINING_DOCUMENTS = 20_000
 UNKNOWN = "und"
 _SLOTS = 1 << 15
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 # Letters in lower case; characters beyond ASCII count as letters, all else as word gaps.
 _FOLD = np.full(256, 32, np.uint8)

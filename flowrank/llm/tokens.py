@@ -9,6 +9,7 @@ most calls to the tokenizer.
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -33,7 +34,9 @@ class PieceEncoder:
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        special = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # A special token's string is one token, and white space before it one piece.
+        self.whole = re.compile(rb"\s*(?:" + b"|".join(special) + b")") if special else None
         self._clear()
 
     def _clear(self) -> None:
@@ -60,6 +63,9 @@ class PieceEncoder:
         cut = np.zeros(len(texts.data), bool)
         cut[:-1] = (texts.data[:-1] == 32) & _VISIBLE[texts.data[1:]]
         cut[1:] |= _LETTER[texts.data[:-1]] & _PUNCTUATION[texts.data[1:]]
+        if self.whole:
+            for found in self.whole.finditer(texts.data.tobytes()):
+                cut[found.start() + 1:found.end()] = False
         edges = texts.bounds[:-1]
         cut[edges[edges < len(cut)]] = True
         start = np.flatnonzero(cut)

@@ -9,14 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from flowrank.llm import decontamination, huffman, jaccard, language, line_dedup, packing, quality, simhash, toxicity, url_filter
 from flowrank.llm.tokens import default_tokenizer_file, encoder
 from flowrank.llm.words import text_slices
 
 # Null, empty, blank, repeated and odd texts; all made up for the tests.
-ODD = [None, "", "  ", "...", "one two", "one two", "a  b\n\n c 's it's <|endoftext|>", "中文 字 é x 　y", "word " * 3000]
+ODD = [None, "", "  ", "...", "one two", "one two", "a  b\n\n c 's it's  \n <|endoftext|>it's<|endoftext|> x", "中文 字 é x 　y", "word " * 3000]
 DOCS = "doc_id long, text string, lang string, extra int"
 
 
@@ -32,7 +32,6 @@ def empty(spark):
 
 def tokens_of(text):
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -73,13 +72,13 @@ def test_plan_keeps_every_capacity(rule):
 
 
 def test_token_files_round_trip(odd, empty):
-    rows = huffman.read_token_files(*huffman.write_token_files(odd, default_tokenizer_file())).orderBy("doc_id").collect()
+    rows = huffman.read_token_files(odd.sparkSession, huffman.write_token_files(odd, default_tokenizer_file())).orderBy("doc_id").collect()
     start = 0
     for r, text in zip(rows, ODD, strict=True):
         ids = tokens_of(text) + [0]
         assert (r["start"], r["n_tokens"], r["ids_crc32"]) == (start, len(ids), crc(ids))
         start += len(ids)
-    assert huffman.read_token_files(*huffman.write_token_files(empty, default_tokenizer_file())).count() == 0
+    assert huffman.read_token_files(empty.sparkSession, huffman.write_token_files(empty, default_tokenizer_file())).count() == 0
 
 
 def test_code_lengths_are_limited_and_complete():
@@ -139,7 +138,7 @@ def test_lines_with_changed_words_go(spark):
         shorter = min(len(words), len(changed))
         if words == changed or edit_distance(words, changed) <= (2 if shorter >= 40 else 1 if shorter >= 20 else 0):
             near.add(i + 1)
-    found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, DOCS))
+    found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, DOCS), {20: 1, 40: 2})
     assert 50 < len(near) < 130
     assert {r["doc_id"] for r in found.where("n_removed = 1").collect()} == near
 
@@ -151,6 +150,28 @@ def test_lines_keep_columns_of_any_name(spark):
     assert [tuple(r) for r in found] == [(1, rows[0][1], 7, 8, 10, 2, 0), (2, "short", 7, 8, 10, 2, 1)]
 
 
+def test_repeated_rows_link_nothing_new(spark):
+    # Made-up words; the documents share 59 of 85 shingles.
+    words = [f"w{i}" for i in range(76)]
+    rows = [(1, " ".join(words), None, 1), (2, " ".join(words[:63] + [f"v{i}" for i in range(13)]), None, 1)]
+    for repeated in (rows, rows + rows[:1], rows * 3):
+        found = jaccard.near_duplicates(spark.createDataFrame(repeated, DOCS)).distinct().collect()
+        assert {(r["doc_id"], r["component_id"]) for r in found} == {(1, 1), (2, 2)}
+
+
+def test_ids_beyond_sixteen_bits_are_refused(spark, tmp_path):
+    vocabulary = {"x": 70_000, "[UNK]": 1}
+    Tokenizer(models.WordLevel(vocabulary, unk_token="[UNK]")).save(f"{tmp_path}/wide.json")
+    with pytest.raises(Exception, match="ids up to 65535"):
+        huffman.write_token_files(spark.createDataFrame([(1, "x", None, 1)], DOCS), f"{tmp_path}/wide.json")
+
+
+def test_numerals_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, t, lang, 1) for i, (t, lang) in enumerate([("one word and more", "en"), ("ein Wort und mehr", "de"), ("\u00bd \u00b2", "en"), ("\u2167", "de")])], DOCS)
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs, language.fit_languages(docs)).collect()}
+    assert found[2] == found[3] == language.UNKNOWN and found[0] == "en"
+
+
 def test_odd_lines(odd, empty):
     found = {r["doc_id"]: r["text"] for r in line_dedup.deduplicate_lines(odd).collect()}
     assert found == dict(enumerate(ODD))

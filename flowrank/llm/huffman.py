@@ -196,6 +196,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = 0) ->
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(marks, pa.binary()), pa.array(coded, pa.binary())],
                                              names=["doc_id", "n_tokens", "checkpoints", "payload"])
 
+    # In one pass with the coding, as a second one would need as many Python workers again.
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_no, block_no, first, held, size = TaskContext.get().partitionId(), 0, 0, [], 0
 
@@ -220,9 +221,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = 0) ->
     files = max(1, int(counts.sum() // TOKENS_PER_FILE))
     # Finding the ranges reads the documents once more, so they are put in order before they are coded.
     ordered = blobs.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "n_tokens")
-    coded = map_batches(ordered, code, "doc_id long, n_tokens long, checkpoints binary, payload binary")
     path = fresh_dir(docs.sparkSession, "token-files")
-    coded.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(lambda batches: blocks(part for batch in batches if batch.num_rows for part in code(batch)), BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
     used = np.flatnonzero(lengths)
     table = docs.sparkSession.createDataFrame(list(zip(used.tolist(), lengths[used].tolist(), strict=True)), "id int, bits int")
     table.coalesce(1).write.parquet(f"{path}/code_lengths")

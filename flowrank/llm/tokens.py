@@ -34,9 +34,7 @@ class PieceEncoder:
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        special = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # A special token's string is one token, and white space before it one piece.
-        self.whole = re.compile(rb"\s*(?:" + b"|".join(special) + b")") if special else None
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
     def _clear(self) -> None:
@@ -63,9 +61,12 @@ class PieceEncoder:
         cut = np.zeros(len(texts.data), bool)
         cut[:-1] = (texts.data[:-1] == 32) & _VISIBLE[texts.data[1:]]
         cut[1:] |= _LETTER[texts.data[:-1]] & _PUNCTUATION[texts.data[1:]]
-        if self.whole:
-            for found in self.whole.finditer(texts.data.tobytes()):
-                cut[found.start() + 1:found.end()] = False
+        raw = texts.data.tobytes()
+        for token in self.special:
+            if token in raw:
+                # A special token's string is one token, and white space before it one piece.
+                for found in re.finditer(rb"(?<!\s)\s*+" + re.escape(token), raw):
+                    cut[found.start() + 1:found.end()] = False
         edges = texts.bounds[:-1]
         cut[edges[edges < len(cut)]] = True
         start = np.flatnonzero(cut)

@@ -43,7 +43,7 @@ def test_cheapest_edits_match_all_repairs():
     rng = random.Random(3)
     for _ in range(400):
         messages = [(rng.choice("sssuuuaaax "), rng.choice("---ttbd")) for _ in range(rng.randrange(5))]
-        assert conv.cheapest_edits(messages) == all_repairs(messages), messages
+        assert conv.cheapest_edits(messages) == all_repairs(messages) == repair_by_rows(messages), messages
 
 
 def test_a_long_conversation_is_quick():
@@ -52,7 +52,29 @@ def test_a_long_conversation_is_quick():
     assert len(edits) >= len(messages) and cost > 0
 
 
-def expected(rows):
+def repair_by_rows(messages):
+    """Least ``(cost, edits)``, from the cheapest way to every last role after each message."""
+    best = {"": (0, "")}
+    for message in [*messages, None]:
+        for _ in range(2):
+            for last, (cost, edits) in list(best.items()):
+                due = "a" if last == "u" else "u"
+                best[due] = min(best.get(due, (10 ** 9, "")), (cost + 5, edits + "I"))
+        if message:
+            initial, fault = message
+            extra, after = 5 if fault == "t" else 0, {}
+            for last, (cost, edits) in best.items():
+                due = "a" if last == "u" else "u"
+                ways = [(last, cost + 2, "D")]
+                if fault not in "bd":
+                    ways += [(due, cost + 1 + extra, "R")] + [(initial, cost + extra, "K")] * (initial == due or (initial, last) == ("s", ""))
+                for role, total, edit in ways:
+                    after[role] = min(after.get(role, (10 ** 9, "")), (total, edits + edit))
+            best = after
+    return min(best.get(role, (10 ** 9, "")) for role in ("", "a"))
+
+
+def expected(rows, repair=all_repairs):
     """Faults, cost and repaired text of each conversation, message by message."""
     groups = defaultdict(list)
     for conv_id, turn, role, text, _ in rows:
@@ -65,7 +87,7 @@ def expected(rows):
             solid = text.strip(" \t\n\r\x0b\x0c")
             messages.append((role[:1], "b" if not solid else "d" if (role, text) in seen else "-" if solid[-1] in ".!?" else "t"))
             seen.add((role, text))
-        cost, audit = all_repairs(messages)
+        cost, audit = repair(messages)
         lines, roles, left = [], "", iter(own)
         for edit in audit:
             role, text = next(left)[2:] if edit != "I" else ("", "")

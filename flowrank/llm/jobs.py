@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import decontamination, huffman, jaccard, language, licenses, line_dedup, packing, quality, toxicity, url_filter, whitening
-from .frames import crc_bucket, read_documents, stored
+from .frames import bounded_sample, crc_bucket, read_documents, stored
 from .tokens import default_tokenizer_file
 
 URL_RULES = [
@@ -46,15 +46,25 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return huffman.read_token_files(spark, huffman.write_token_files(read_documents(spark, tables_dir), default_tokenizer_file()))
 
 
-def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block the URL of every page."""
-    return url_filter.judge_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"), URL_RULES)
-
-
 def _labels(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col(label).alias("label"))
 
 
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block the URL of every page.
+
+    Pages whose text is of poor quality teach which URLs are unwanted; what poor
+    text looks like is learned from a bounded sample of the labelled documents.
+    """
+    labels = _labels(spark, tables_dir, "quality").where("label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
+    sample = F.broadcast(bounded_sample(labels, "doc_id", quality.TRAINING_DOCUMENTS))
+    known = read_documents(spark, tables_dir).select("doc_id", "text").join(sample, "doc_id", "left_semi")
+    rules = quality.fit_rules(stored(quality.text_statistics(known).join(sample, "doc_id"), "labelled-statistics"))
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    texts = quality.text_statistics(pages.select(F.col("page_id").alias("doc_id"), url_filter.page_text("html").alias("text")))
+    return url_filter.judge_urls(pages, URL_RULES, texts.select(F.col("doc_id").alias("page_id"), (rules.score() < 0.5).alias("unwanted")))
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's toxicity; one fold in five is held out of training."""
     docs, held_out = read_documents(spark, tables_dir).select("doc_id", "text"), crc_bucket("doc_id", 5) == 0

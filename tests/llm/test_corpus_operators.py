@@ -1,5 +1,6 @@
 """Corpus operators against brute force, round trips and held-out labels, on small made-up rows."""
 
+import math
 import random
 import re
 import zlib
@@ -310,12 +311,46 @@ def test_toxic_words_are_found(spark, odd):
     assert toxicity.score_toxicity(odd, model).where("score between 0 and 1").count() == len(ODD)
 
 
-def test_url_rules_and_words(spark):
+def test_url_rules(spark):
     rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("site.net", "/en/", "allow")]
-    urls = [None, "no scheme", "http://A.Site.NET/en/x?q", "http://site.net/de", "http://bestcasino.com/win", "http://quiet.com/a#b", "http://unsite.net"]
-    text = "best casino quiet win site " * 5
-    pages = spark.createDataFrame([(i, u, text) for i, u in enumerate(urls)], "page_id long, url string, html string")
-    rows = url_filter.judge_urls(pages, rules).orderBy("page_id").collect()
-    assert [(r["host"], r["path"], r["rule"], r["verdict"]) for r in rows] == [
-        ("", "", None, "allow"), ("", "", None, "allow"), ("a.site.net", "/en/x", "site.net/en/", "allow"), ("site.net", "/de", "net/", "block"),
-        ("bestcasino.com", "/win", None, "block"), ("quiet.com", "/a", None, "allow"), ("unsite.net", "", None, "allow")]
+    long = "a" * 100_000
+    urls = [None, "no scheme", "http://A.Site.NET/en/x?q", "http://site.net/de", "http://quiet.com/a#b", "http://unsite.net", f"http://{long}.com/", "://", "http://quiet.com/a#b"]
+    pages = spark.createDataFrame([(i % 8, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    nothing = spark.createDataFrame([], "page_id long, unwanted boolean")
+    rows = url_filter.judge_urls(pages.withColumn("judged", F.lit(1)).withColumn("token", F.lit("x")), rules, nothing).collect()
+    assert sorted(((r["page_id"], r["host"], r["path"], r["rule"], r["verdict"]) for r in rows), key=lambda r: r[:2]) == [
+        (0, "", "", None, "allow"), (0, "quiet.com", "/a", None, "allow"), (1, "", "", None, "allow"), (2, "a.site.net", "/en/x", "site.net/en/", "allow"),
+        (3, "site.net", "/de", "net/", "block"), (4, "quiet.com", "/a", None, "allow"), (5, "unsite.net", "", None, "allow"),
+        (6, f"{long}.com", "/", None, "allow"), (7, "", "", None, "allow")]
+    assert url_filter.judge_urls(pages.limit(0), rules, nothing).count() == 0
+
+
+def test_urls_on_hosts_that_no_judged_page_has(spark):
+    # Made-up site names: two words run together, of which the first kind leads to unwanted pages.
+    rng = random.Random(4)
+    bad, good, plain = ["jackpot", "slots", "bonus", "poker"], ["garden", "museum", "library", "school"], ["river", "north", "daily", "green", "city", "house"]
+    pairs = [(word, other, word in bad) for word in bad + good for other in plain]
+    rng.shuffle(pairs)
+    text = " ".join(bad + good + plain)
+    pages = spark.createDataFrame([(i, f"https://{a}{b}.com/page/{i}", text) for i, (a, b, _) in enumerate(pairs)], "page_id long, url string, html string")
+    judged = spark.createDataFrame([(i, unwanted) for i, (_, _, unwanted) in enumerate(pairs) if i % 3], "page_id long, unwanted boolean")
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, [], judged).collect()}
+    assert found == {i: "block" if unwanted else "allow" for i, (_, _, unwanted) in enumerate(pairs)}
+
+
+def test_host_words_are_the_likeliest_split(spark):
+    rng = random.Random(5)
+    counts = {"".join(rng.choice("abc") for _ in range(rng.randint(1, 6))): rng.randint(1, 50) for _ in range(60)}
+    total = sum(counts.values())
+    labels = ["".join(rng.choice("abcd") for _ in range(rng.randint(1, 10))) for _ in range(60)]
+
+    def cost(words):
+        return sum(math.log(counts[w] / total) if w in counts else -math.log(total + 1.0) * (len(w) + 1) for w in words)
+
+    def splits(label):
+        return [[label[:i], *rest] for i in range(1, len(label)) for rest in splits(label[i:])] + [[label]]
+
+    rows = url_filter.segment_labels(spark.createDataFrame([(x,) for x in labels + labels[:5] + [""]], "label string"), spark.createDataFrame(list(counts.items()), "word string, n long")).collect()
+    assert sorted(r["label"] for r in rows) == sorted(set(labels))
+    for r in rows:
+        assert "".join(r["words"]) == r["label"] and cost(r["words"]) == pytest.approx(max(map(cost, splits(r["label"]))))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import map_batches
+from .frames import map_batches, stored
 from .words import ALPHANUMERIC, Texts, Words, mix, ragged, split_words, text_slices
 
 WINDOW = 13
@@ -172,6 +172,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     while block is not None:
         following = next(blocks, None)
         marked = _search(marked, block, window, keep_text=following is not None)
+        if following is not None:
+            # Written after each block, so that a task never holds the tables of more than one.
+            marked = stored(marked, "searched-block")
         block = following
     return marked.select("doc_id", "n_words", "n_hit", F.array_sort(F.array_distinct("items")).alias("items"))
 

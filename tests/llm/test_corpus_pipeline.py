@@ -1,4 +1,6 @@
-"""Stages of the corpus pipeline on small tables."""
+"""Stages of the corpus pipeline, and all of them together, on small tables."""
+
+import random
 
 import corpus_pipeline
 
@@ -21,3 +23,28 @@ def test_copies_do_not_stay_as_short_or_blank_lines(spark):
 def test_sequences_hold_a_limited_number_of_texts(spark):
     rows = corpus_pipeline.packed(spark, documents(spark, ["word"] * 100), "").groupBy("sequence_id").count().collect()
     assert sorted(r["count"] for r in rows) == [4, 32, 32, 32]
+
+
+def test_all_stages_keep_clean_documents_and_drop_the_others(spark, scratch_dir):
+    # Made-up words of two languages; every clean document has its own.
+    rng = random.Random(3)
+
+    def words(letters, n):
+        return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(3, 9))) for _ in range(n))
+
+    clean = [words("aeklmnt" if i % 2 else "iousrdg", 60) for i in range(80)]
+    passage = words("aeklmnt", 30)
+    near = clean[1].split()
+    near[20] = "kelman"  # With one more word at the end, 51 of 62 shingles are shared.
+    dropped = [clean[0], " ".join([*near, "mantel"]), f"{words('aeklmnt', 20)} {passage}", "123 456 ...", "", None]
+    rows = [(i, t, "aa" if i % 2 else "bb", None, len(t or "")) for i, t in enumerate(clean)]
+    rows += [(100 + i, t, None, None, len(t or "")) for i, t in enumerate(dropped)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([("q1", passage)], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch_dir).collect()} == set(range(80))
+
+
+def test_no_documents_give_no_sequences(spark, scratch_dir):
+    spark.createDataFrame([], DOCS).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0

@@ -72,9 +72,13 @@ def parse_time(text: Column | str, fmt: str | None = None) -> Column:
 
 
 def with_tap_time(df: DataFrame, text_col: str = "deal_time", out_col: str = "tap_time") -> DataFrame:
-    """Add the parsed tap time, checking the layout once per row (two projections)."""
-    return (df.withColumn("_tap_digits", tap_time_digits(text_col))
-            .withColumn(out_col, tap_time_from_digits("_tap_digits")).drop("_tap_digits"))
+    """Add the parsed tap time, checking the layout once per row (two projections).
+
+    The time comes out of a generator of one row, so a later filter on it reads the
+    value instead of parsing the text again.
+    """
+    digits = df.drop(out_col).withColumn("_tap_digits", tap_time_digits(text_col))
+    return digits.select("*", F.explode(F.array(tap_time_from_digits("_tap_digits"))).alias(out_col)).drop("_tap_digits")
 
 
 def second_of_day(ts: Column | str) -> Column:

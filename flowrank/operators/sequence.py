@@ -4,7 +4,8 @@ A plain ``lead`` over ``Window.partitionBy(key)`` sends every row of a key to
 one task.  One card of a transit network (a staff or test card) can hold a
 large share of all taps, so the window runs over chunks of a key instead:
 
-1. rows are counted per key; keys with more than ``rows_per_chunk`` rows are
+1. the rows are stored, as each of the next steps reads them.  They are counted
+   per key; keys with more than ``rows_per_chunk`` rows are
    counted per second as well, and cut wherever the running count passes a
    multiple of ``rows_per_chunk``.  However the rows bunch in time, a chunk
    exceeds that number by at most one second's rows;
@@ -68,6 +69,7 @@ def heavy_key_chunks(df: DataFrame, key: str, time_col: str, rows_per_chunk: int
 
 def _placed(df: DataFrame, key: str, time_col: str, rows_per_chunk: int) -> DataFrame:
     """Add ``_own``, the ``(start, number)`` of a heavy key's chunk that holds the row (null for other keys), and ``_sec``."""
+    df = _stored(df, "keyed_rows")
     chunks = heavy_key_chunks(df, key, time_col, rows_per_chunk)
     timed = df.withColumn("_sec", epoch_seconds(F.col(time_col))).withColumn("_hour", _hour("_sec"))
     own = F.array_max(F.filter("_chunks", lambda c: c["start"] <= F.col("_sec")))

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowrank.functions.timeparse import with_tap_time
+from flowrank.session import fresh_dir
+from flowrank.sources.sinks import read_back, write_table
 
 NINE_DIGITS = r"^[0-9]{9}\z"
 TWO_DIGITS = r"^[0-9]{2}\z"
@@ -22,24 +24,35 @@ REASONS = ("bad_card", "bad_time", "bad_station", "bad_type")
 CLEAN_COLUMNS = ("tap_id", "card_id", "tap_time", "tap_date", "station_id", "type", "received_at")
 
 
+# Ids of repeated taps that may be broadcast, at most about half a gigabyte in memory.
+BROADCAST_IDS = 8_000_000
+
 _COPY_FIELDS = ("received_at", "card_id", "deal_time", "station_id", "type")
 
 
 def first_copies(raw: DataFrame, parse_time: bool = False) -> DataFrame:
     """One row per ``tap_id``: the copy with the least ``received_at``.
 
-    Copies that share ``tap_id`` and ``received_at`` are identical, so taking
-    the least struct is deterministic.  This is an aggregation with a map-side
-    combine, so even a ``tap_id`` repeated millions of times reaches the
-    shuffle as one row per map task.  With ``parse_time`` the tap time is
-    parsed on the map side, once per raw row, and carried through.
+    A first pass over the ids alone finds those with several copies and stores
+    them.  All other taps are taken as they are read, without a shuffle; only the
+    copies meet in an aggregation, combined on the map side, so even a ``tap_id``
+    repeated millions of times reaches the shuffle as one row per map task.
+    Copies that share ``tap_id`` and ``received_at`` are identical, so taking the
+    least struct is deterministic.  With ``parse_time`` the tap time is added.
     """
     fields = list(_COPY_FIELDS)
-    if parse_time:
-        raw = with_tap_time(raw.select("tap_id", *fields))
-        fields.append("tap_time")
+    spark = raw.sparkSession
+    raw = raw.select("tap_id", *fields)
+    several = raw.groupBy("tap_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select("tap_id")
+    path = fresh_dir(spark, "repeated_taps")
+    write_table(several, path)
+    repeated = read_back(spark, path, several)
+    if repeated.count() <= BROADCAST_IDS:
+        repeated = F.broadcast(repeated)
     first = F.min(F.struct(*fields)).alias("r")
-    return raw.groupBy("tap_id").agg(first).select("tap_id", "r.*")
+    firsts = raw.join(repeated, "tap_id", "left_semi").groupBy("tap_id").agg(first).select("tap_id", "r.*")
+    taps = raw.join(repeated, "tap_id", "left_anti").unionByName(firsts)
+    return with_tap_time(taps) if parse_time else taps
 
 
 def failed_check(card_id: Column | str = "card_id", tap_time: Column | str = "tap_time",

@@ -58,3 +58,10 @@ def test_heavy_cards_are_split_across_tasks(spark):
     heavy = [i for i in range(400) if i % 4]
     assert all(got[a] == b for a, b in zip(heavy, heavy[1:]))
     assert got[heavy[-1]] is None
+
+
+def test_only_repeated_taps_are_shuffled(spark, small_tables):
+    raw = spark.read.parquet(f"{small_tables}/taps.parquet")
+    plan = J.tap_src.normalized_tap_times(raw)._jdf.queryExecution().executedPlan().toString()
+    # Taps without copies pass an anti join with the few repeated ids; the only shuffle is that of the copies.
+    assert "LeftAnti" in plan and plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") <= 2

@@ -14,10 +14,9 @@ trapezoidal error for such a bump of width σ is about exp(−2π²σ²/h²); th
 winner's density narrows as the field grows (σ ≈ 0.4 for two dozen runners),
 and h = 0.25 keeps the error far below 1e-12 there.
 
-The fit maximises the sum over valid races of log p of the winner.  Its
-gradient is analytic; Newton steps use a difference Hessian of that
-gradient, and all trial coefficient vectors of a step are evaluated in one
-pass over the race-partitioned rows.
+The fit maximises the sum over valid races of log p of the winner.  Gradient
+and Hessian are analytic and come from the same values on the grid, so a
+Newton step is one pass over the race-partitioned rows.
 """
 
 from __future__ import annotations
@@ -64,8 +63,11 @@ def race_win_chances(u: np.ndarray, race_ids: np.ndarray) -> np.ndarray:
     return GRID_STEP * np.exp(log_pdf(d) + s[group] - a).sum(axis=1)
 
 
-def winner_terms(x: np.ndarray, race_ids: np.ndarray, winner: np.ndarray, beta: np.ndarray):
-    """Sum over races of log p(winner) and its gradient in β; rows grouped by race, one winner each."""
+def winner_terms(x: np.ndarray, race_ids: np.ndarray, winner: np.ndarray, beta: np.ndarray, curvature: bool = False):
+    """Sum over races of log p(winner) and its gradient in β, and with ``curvature`` its Hessian.
+
+    Rows are grouped by race, with one winner each.
+    """
     starts, group = _layout(race_ids)
     u = x @ beta
     t = _grid(u, starts, group)
@@ -75,11 +77,22 @@ def winner_terms(x: np.ndarray, race_ids: np.ndarray, winner: np.ndarray, beta:
     w = np.flatnonzero(winner)
     kern = np.exp(log_pdf(d[w]) + s - a[w])
     p = GRID_STEP * kern.sum(axis=1)
-    # Summed over the nodes first, each runner has one weight for its features.
+    # How the integrand's logarithm changes with each runner's utility, averaged over the nodes by their share of p.
     share = GRID_STEP * kern / p[:, None]
-    weight = -(share[group] * np.exp(log_pdf(d) - a)).sum(axis=1)
-    weight[w] = (share * d[w]).sum(axis=1)
-    return float(np.log(p).sum()), weight @ x
+    slope = -np.exp(log_pdf(d) - a)
+    bend = slope * (d - slope) if curvature else None
+    slope[w] = d[w]
+    weight = (share[group] * slope).sum(axis=1)
+    found = float(np.log(p).sum()), weight @ x
+    if not curvature:
+        return found
+    bend[w] = -1.0
+    hessian = x.T @ ((share[group] * bend).sum(axis=1)[:, None] * x)
+    # The spread of the gradient over the nodes of each race.
+    for race, (start, end) in enumerate(zip(starts, [*starts[1:], len(x)], strict=True)):
+        spread = (slope[start:end] - weight[start:end, None]).T @ x[start:end]
+        hessian += spread.T @ (share[race][:, None] * spread)
+    return *found, hessian
 
 
 def probit_win_probabilities(features: DataFrame, beta: Sequence[float], feature_cols: Sequence[str] = FEATURES,
@@ -104,27 +117,20 @@ def prepare_winner_rows(features: DataFrame, feature_cols: Sequence[str] = FEATU
     return rows.repartition(race).sortWithinPartitions(race).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def winner_totals(rows: DataFrame, betas: np.ndarray, feature_cols: Sequence[str] = FEATURES,
-                  race: str = "race_id") -> tuple[np.ndarray, np.ndarray]:
-    """Log-likelihood and gradient at each row of ``betas``: one pass, one partial row per task."""
-    betas = np.atleast_2d(np.asarray(betas, dtype=np.float64))
+def winner_totals(rows: DataFrame, beta: np.ndarray, feature_cols: Sequence[str] = FEATURES,
+                  race: str = "race_id") -> tuple[float, np.ndarray, np.ndarray]:
+    """Log-likelihood, gradient and Hessian at ``beta``: one pass, one partial row per task."""
     k = len(feature_cols)
 
     def kernel(frames):
-        lls, grads = np.zeros(len(betas)), np.zeros((len(betas), k))
+        ll, gradient, hessian = 0.0, np.zeros(k), np.zeros((k, k))
         for block in whole_races(frames, race):
             x, ids, win = block[list(feature_cols)].to_numpy(np.float64), block[race].to_numpy(), block["winner"].to_numpy(bool)
-            for i, b in enumerate(betas):
-                ll, gradient = winner_terms(x, ids, win, b)
-                lls[i] += ll
-                grads[i] += gradient
-        yield pd.DataFrame({"ll": [lls.tolist()], "grad": [grads.tolist()]})
+            terms = winner_terms(x, ids, win, beta, curvature=True)
+            ll, gradient, hessian = ll + terms[0], gradient + terms[1], hessian + terms[2]
+        yield pd.DataFrame({"ll": [ll], "gradient": [gradient.tolist()], "hessian": [hessian.tolist()]})
 
     parts = rows.select(race, "winner", *feature_cols).mapInPandas(
-        kernel, "ll array<double>, grad array<array<double>>").collect()
-    ll = np.zeros(len(betas))
-    grad = np.zeros((len(betas), k))
-    for p in parts:
-        ll += np.asarray(p["ll"])
-        grad += np.asarray(p["grad"])
-    return ll, grad
+        kernel, "ll double, gradient array<double>, hessian array<array<double>>").collect()
+    return (sum((p["ll"] for p in parts), 0.0), sum((np.array(p["gradient"]) for p in parts), np.zeros(k)),
+            sum((np.array(p["hessian"]) for p in parts), np.zeros((k, k))))

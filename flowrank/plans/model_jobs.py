@@ -387,9 +387,7 @@ def probit_newton_fit(rows: DataFrame, feature_cols: Sequence[str] = FEATURES, i
                       tol: float = 1e-9, max_iter: int = 60, max_norm: float = 1e6) -> list[float]:
     """Maximise Σ log p(winner) under the probit model by Newton steps with step halving.
 
-    Each step evaluates the analytic gradient at β and at β + ε along every
-    coordinate in one pass (a forward-difference Hessian).  The Hessian only
-    steers the steps; the fixed point is where the exact gradient vanishes.
+    Each step takes the likelihood, its gradient and its Hessian from one pass.
     Raises :class:`NoMaximumError` when the coefficients run off or do not
     settle.
     """
@@ -402,19 +400,14 @@ def probit_newton_fit(rows: DataFrame, feature_cols: Sequence[str] = FEATURES, i
     step = np.zeros(k)
     scale = 1.0
     for _ in range(max_iter):
-        eps = 1e-6 * np.maximum(1.0, np.abs(beta))
-        trial = np.vstack([beta, beta + np.diag(eps)])
-        ll, grad = winner_totals(rows, trial, feature_cols)
-        if base_ll is not None and ll[0] < base_ll - 1e-12 * abs(base_ll):
+        ll, g, hess = winner_totals(rows, beta, feature_cols)
+        if base_ll is not None and ll < base_ll - 1e-12 * abs(base_ll):
             if scale < 1e-6:
                 raise NoMaximumError("no step raises the probit likelihood")
             scale /= 2.0
             beta = beta - scale * step
             continue
-        base_ll = ll[0]
-        g = grad[0]
-        hess = (grad[1:] - grad[0]) / eps[:, None]
-        hess = 0.5 * (hess + hess.T)
+        base_ll = ll
         if at_start is None:
             at_start = -hess
         try:

@@ -70,6 +70,19 @@ def test_winner_gradient_matches_finite_differences():
         assert grad[k] == pytest.approx((up - down) / 2e-6, rel=1e-6, abs=1e-8)
 
 
+def test_winner_curvature_matches_finite_differences():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(12, 3))
+    ids = np.array([1] * 5 + [2] * 4 + [3] * 3)
+    winner = np.zeros(12, dtype=bool)
+    winner[[0, 8, 10]] = True
+    beta = np.array([0.3, -0.7, 0.2])
+    hessian = winner_terms(x, ids, winner, beta, curvature=True)[2]
+    for k, e in enumerate(np.eye(3) * 1e-5):
+        up, down = (winner_terms(x, ids, winner, b)[1] for b in (beta + e, beta - e))
+        assert hessian[k] == pytest.approx((up - down) / 2e-5, rel=1e-6, abs=1e-8)
+
+
 def test_spark_fit_maximises_the_brute_force_likelihood(spark):
     from flowrank.operators.probit import prepare_winner_rows
     from flowrank.plans.model_jobs import probit_newton_fit

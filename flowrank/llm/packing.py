@@ -28,7 +28,8 @@ from .frames import map_batches, stored
 from .tokens import encoder
 from .words import text_slices
 
-ROWS_PER_BUCKET = 50_000
+# Pieces that are sorted and numbered together.  Most may be of one length, and with 1,024 ids each they take 16 MB.
+ROWS_PER_BUCKET = 4_000
 
 
 @dataclass(frozen=True)

@@ -46,6 +46,15 @@ def test_pieces_encode_like_whole_texts():
         assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [tokens_of(t) for t in ODD]
 
 
+def test_pieces_of_one_length_are_numbered_in_small_groups(spark):
+    pieces = spark.range(20_000).selectExpr("id AS doc_id", "0 AS piece", "1024L AS length")
+    packed = packing.pack(pieces)
+    assert packed.select("sequence_id").distinct().count() == 20_000
+    groups = pieces.groupBy(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(20_000 // packing.ROWS_PER_BUCKET))).count()
+    # With 1,024 ids of four bytes each.
+    assert groups.agg(F.max("count")).first()[0] * 4096 < 20_000_000
+
+
 def test_packing_is_complete_and_gapless(odd, empty):
     rows = packing.pack_documents(odd, default_tokenizer_file()).orderBy("sequence_id", "offset").collect()
     used = {}

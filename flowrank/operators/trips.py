@@ -25,33 +25,38 @@ TRIP_COLUMNS = (
 )
 
 
-def sequenced_taps(clean: DataFrame, entry: str = ENTRY, exit: str = EXIT, id_col: str = "tap_id",
+def sequenced_taps(clean: DataFrame, entry: str = ENTRY, exit: str = EXIT, id_col: str | None = "tap_id",
                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Entry and exit taps of each card, each with the ``next`` tap of its card."""
+    """Entry and exit taps of each card, each with the ``next`` tap of its card.
+
+    Without ``id_col`` no tap numbers travel along.  They only order taps that
+    agree in card, time, kind and station, so all else is the same.
+    """
+    number = [] if id_col is None else ["_seq_id"]
     taps = clean.where(F.col("type").isin(entry, exit)).select(
-        "card_id", "tap_time", "station_id", "type", F.col(id_col).alias("_seq_id"),
+        "card_id", "tap_time", "station_id", "type", *[F.col(id_col).alias(n) for n in number],
         F.when(F.col("type") == exit, 0).otherwise(1).alias("_kind_order"),
     )
     return with_next(
         taps, key="card_id", time_col="tap_time",
-        order=["tap_time", "_kind_order", "station_id", "_seq_id"],
-        carry=["tap_time", "type", "station_id", "_seq_id"],
+        order=["tap_time", "_kind_order", "station_id", *number],
+        carry=["tap_time", "type", "station_id", *number],
         rows_per_chunk=rows_per_chunk,
     )
 
 
-def trip_legs(clean: DataFrame, entry: str = ENTRY, exit: str = EXIT, id_col: str = "tap_id",
+def trip_legs(clean: DataFrame, entry: str = ENTRY, exit: str = EXIT, id_col: str | None = "tap_id",
               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Bare trips: card, entry and exit times and station codes, and both tap numbers."""
+    """Bare trips: card, entry and exit times and station codes, and both tap numbers if ``id_col`` names them."""
     seq = sequenced_taps(clean, entry, exit, id_col, rows_per_chunk)
+    numbers = [] if id_col is None else [F.col("_seq_id").alias("entry_tap"), F.col("next._seq_id").alias("exit_tap")]
     return seq.where((F.col("type") == entry) & (F.col("next.type") == exit)).select(
         "card_id",
         F.col("tap_time").alias("o_time"),
         F.col("next.tap_time").alias("d_time"),
         F.col("station_id").alias("origin_id"),
         F.col("next.station_id").alias("destination_id"),
-        F.col("_seq_id").alias("entry_tap"),
-        F.col("next._seq_id").alias("exit_tap"),
+        *numbers,
     )
 
 
@@ -67,8 +72,7 @@ def label_trips(legs: DataFrame, stations: DataFrame, calendar: DataFrame,
 
 
 def build_trips(clean: DataFrame, stations: DataFrame, calendar: DataFrame, entry: str = ENTRY, exit: str = EXIT,
-                bucket_minutes: int = BUCKET_MINUTES, id_col: str = "tap_id",
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                bucket_minutes: int = BUCKET_MINUTES, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """The trips table from clean taps: one row per trip, keyed by ``(card_id, o_time)``."""
-    legs = trip_legs(clean, entry, exit, id_col, rows_per_chunk)
+    legs = trip_legs(clean, entry, exit, None, rows_per_chunk)
     return label_trips(legs, stations, calendar, bucket_minutes)

@@ -162,18 +162,14 @@ def taps_by_station_day(spark: SparkSession, tables: str, entry: str = ENTRY, ex
 
 
 def _over_clean(spark: SparkSession, tables: str, plan, out_dir: str | None, name: str) -> DataFrame:
-    """Run ``plan(clean_taps)`` with the clean taps persisted, write its result and return it read back.
+    """Run ``plan(clean_taps)``, write its result and return it read back.
 
-    Pairing measures per-card volume before it pairs, so both passes read the
-    same de-duplicated taps.
+    Pairing stores the taps it is given and reads them from there, so ``plan``
+    should pair the clean taps once and build all else on the pairs.
     """
     out = _out(spark, out_dir, name)
-    clean = clean_taps(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        df = plan(clean)
-        write_report(df, out)
-    finally:
-        clean.unpersist()
+    df = plan(clean_taps(spark, tables))
+    write_report(df, out)
     return read_back(spark, out, df)
 
 
@@ -202,19 +198,10 @@ def approx_distinct_riders(spark: SparkSession, tables: str, relative_error: flo
 
 def trips_table(spark: SparkSession, tables: str, out_dir: str | None = None,
                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Build the trips table and write it partitioned by ``date``; return it read back.
-
-    Clean taps are persisted while trips are formed: the pairing step first
-    measures per-card volume to split heavy cards, then pairs, and both passes
-    read the same de-duplicated taps.
-    """
+    """Build the trips table and write it partitioned by ``date``; return it read back."""
     out = _out(spark, out_dir, "trips")
-    clean = clean_taps(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        trips = trip_ops.build_trips(clean, stations(spark, tables), calendar(spark, tables), rows_per_chunk=rows_per_chunk)
-        write_table(trips, f"{out}/trips", partition_by="date")
-    finally:
-        clean.unpersist()
+    trips = trip_ops.build_trips(clean_taps(spark, tables), stations(spark, tables), calendar(spark, tables), rows_per_chunk=rows_per_chunk)
+    write_table(trips, f"{out}/trips", partition_by="date")
     return read_back(spark, f"{out}/trips", trips)
 
 
@@ -224,21 +211,15 @@ build_trips = trips_table
 def build_trips_all_feeds(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Trips from the clearing feed and the older gate feed together, written by ``date``.
 
-    Both feeds are normalised to one tap layout, with the older feed's record
-    number in place of ``tap_id``; the feeds never describe the same tap.
+    Both feeds are normalised to one tap layout; they never describe the same tap.
     """
     out = _out(spark, out_dir, "trips_all_feeds")
     st = stations(spark, tables)
-    current = clean_taps(spark, tables).select("card_id", "tap_time", "station_id", "type", F.col("tap_id").alias("seq_id"))
+    current = clean_taps(spark, tables).select("card_id", "tap_time", "station_id", "type")
     judged = judged_tap_lines(read_table(spark, tables, "tap_lines"), st)
-    legacy = legacy_taps_from_judged(judged).select("card_id", "tap_time", "station_id", "type",
-                                                    F.col("record_no").alias("seq_id"))
-    taps = current.unionByName(legacy).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        trips = trip_ops.build_trips(taps, st, calendar(spark, tables), id_col="seq_id")
-        write_table(trips, f"{out}/trips", partition_by="date")
-    finally:
-        taps.unpersist()
+    legacy = legacy_taps_from_judged(judged).select("card_id", "tap_time", "station_id", "type")
+    trips = trip_ops.build_trips(current.unionByName(legacy), st, calendar(spark, tables))
+    write_table(trips, f"{out}/trips", partition_by="date")
     return read_back(spark, f"{out}/trips", trips)
 
 
@@ -284,19 +265,12 @@ def _unmatched(clean: DataFrame, entry: str, exit: str) -> DataFrame:
 def _over_trips(spark: SparkSession, tables: str, plan, out_dir: str | None, name: str, order=None) -> DataFrame:
     """Run ``plan(trips, stations)`` over freshly paired trips, write its result and return it read back.
 
-    Clean taps are persisted for the run: the pairing first measures per-card
-    volume and then pairs, and the result is written once; the trips
-    themselves are not stored.
+    The result is written once; the trips themselves are not stored.
     """
     out = _out(spark, out_dir, name)
     st = stations(spark, tables)
-    clean = clean_taps(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        trips = trip_ops.build_trips(clean, st, calendar(spark, tables))
-        df = plan(trips, st)
-        write_report(df, out)
-    finally:
-        clean.unpersist()
+    df = plan(trip_ops.build_trips(clean_taps(spark, tables), st, calendar(spark, tables)), st)
+    write_report(df, out)
     back = read_back(spark, out, df)
     return back.orderBy(*order) if order else back
 
@@ -568,11 +542,8 @@ def report_from_tap_files(spark: SparkSession, path: str, stations_df: DataFrame
     missing = {"card_id", "deal_time", "station_id", "type"} - set(fields)
     if missing:
         raise ValueError(f"fields must name {sorted(missing)}")
-    clean = tap_src.clean_text_taps(spread(read_delimited_taps(spark, path, sep, fields), spark)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _write_chosen(trip_ops.build_trips(clean, stations_df, calendar_df), stations_df, report, out_dir, pattern, k, size, periods, level, fmt)
-    finally:
-        clean.unpersist()
+    clean = tap_src.clean_text_taps(spread(read_delimited_taps(spark, path, sep, fields), spark))
+    return _write_chosen(trip_ops.build_trips(clean, stations_df, calendar_df), stations_df, report, out_dir, pattern, k, size, periods, level, fmt)
 
 
 def _write_chosen(trips: DataFrame, stations_df: DataFrame, report: str, out_dir: str | None, pattern: str | None, k: int, size,

@@ -227,36 +227,24 @@ def unmatched_taps(spark: SparkSession, tables: str, entry: str = ENTRY, exit: s
                    out_dir: str | None = None) -> DataFrame:
     """Clean entry and exit taps that belong to no trip, per date, station code and kind.
 
-    A tap is matched when it is the entry or the exit of a trip.  Matched taps
-    are marked on the paired sequence itself (an exit is matched when the tap
-    before it is an entry, which the pairing gives as the entry's ``next``), so
-    no join back to the taps is needed.
+    A tap is matched when it is the entry or the exit of a trip.  Every tap adds
+    one where it was made, and every trip takes one away at each of its ends, so
+    one aggregation over the paired sequence gives what is left.
     """
     return _over_clean(spark, tables, lambda clean: _unmatched(clean, entry, exit), out_dir, "unmatched_taps")
 
 
 def _unmatched(clean: DataFrame, entry: str, exit: str) -> DataFrame:
-    seq = trip_ops.sequenced_taps(clean, entry, exit)
+    seq = trip_ops.sequenced_taps(clean, entry, exit, id_col=None)
     starts_trip = (F.col("type") == entry) & (F.col("next.type") == exit)
-    marked = seq.select(
-        F.to_date("tap_time").alias("tap_date"), "station_id", "type",
-        starts_trip.alias("_entry_matched"),
-        F.when(starts_trip, F.col("next.tap_time")).alias("_exit_time"),
-        F.when(starts_trip, F.col("next.station_id")).alias("_exit_station"),
-    )
-    per_place = marked.groupBy("tap_date", "station_id", "type").agg(
-        F.count(F.lit(1)).alias("all_taps"),
-        F.count(F.when(F.col("_entry_matched"), 1)).alias("entries_matched"),
-    )
-    exits_matched = marked.where("_entry_matched").groupBy(
-        F.to_date("_exit_time").alias("tap_date"), F.col("_exit_station").alias("station_id"),
-        F.lit(exit).alias("type"),
-    ).agg(F.count(F.lit(1)).alias("exits_matched"))
-    joined = per_place.join(exits_matched, ["tap_date", "station_id", "type"], "left").fillna(0, ["exits_matched"])
-    return joined.select(
-        "tap_date", "station_id", "type",
-        (F.col("all_taps") - F.col("entries_matched") - F.col("exits_matched")).alias("taps"),
-    ).where(F.col("taps") > 0)
+
+    def place(time: str, station: str, kind: str, taps: int):
+        return F.struct(F.to_date(time).alias("tap_date"), F.col(station).alias("station_id"), F.col(kind).alias("type"), F.lit(taps).alias("_taps"))
+
+    # The entry of a trip adds one and takes it away again, so only its exit is left to take away.
+    changes = F.when(starts_trip, F.array(place("next.tap_time", "next.station_id", "next.type", -1))).otherwise(
+        F.array(place("tap_time", "station_id", "type", 1)))
+    return seq.select(F.inline(changes)).groupBy("tap_date", "station_id", "type").agg(F.sum("_taps").alias("taps")).where(F.col("taps") > 0)
 
 
 # ---------------------------------------------------------------- reports

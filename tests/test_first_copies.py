@@ -1,7 +1,8 @@
 import datetime
 from collections import Counter
 
-from flowrank.sources.taps import first_copies, repeated_ids
+from flowrank.plans.transit_jobs import _unmatched
+from flowrank.sources.taps import clean_taps, first_copies, repeated_ids
 
 RAW = "tap_id bigint, card_id string, deal_time string, station_id string, type string, received_at timestamp_ntz"
 
@@ -22,3 +23,14 @@ def test_repeated_neighbours_take_one_row(spark):
     rows = [_tap(i, hour=h) for i in range(128) for h in range(2)]
     found = {r["block"]: r["ids"] for r in repeated_ids(spark.createDataFrame(rows, RAW)).collect()}
     assert found == {0: -1, 1: -1}
+
+
+def test_unmatched_taps_are_counted_in_one_pass_over_the_pairs(spark):
+    day = "2017-04-01 "
+    rows = [_tap(1, time=day + "07:00:00"), _tap(2, time=day + "08:00:00"), _tap(3, time=day + "09:00:00", station="200", kind="22"),
+            _tap(4, time=day + "10:00:00", station="200", kind="22"), _tap(5, time=day + "23:59:00"),
+            _tap(6, time="2017-04-02 00:10:00", station="200", kind="22")]
+    left = _unmatched(clean_taps(spark.createDataFrame(rows, RAW)), "21", "22")
+    assert left._jdf.queryExecution().sparkPlan().toString().count("Window [") == 1
+    first = datetime.date(2017, 4, 1)
+    assert sorted(map(tuple, left.collect())) == [(first, "100", "21", 1), (first, "200", "22", 1)]

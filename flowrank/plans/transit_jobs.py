@@ -557,8 +557,12 @@ def all_reports_batch(spark: SparkSession, tables: str, out_dir: str | None = No
     taken = [name for name in REPORTS if path_exists(spark, f"{out}/{name}")]
     if taken:
         raise FileExistsError(f"report folders already exist under {out}: {taken}")
-    trips = trips_table(spark, tables)
     st = stations(spark, tables)
+    built = trip_ops.build_trips(clean_taps(spark, tables), st, calendar(spark, tables))
+    # Every report reads all dates, so these trips need not be grouped by date first.
+    path = fresh_dir(spark, "trips")
+    write_table(built, path)
+    trips = read_back(spark, path, built)
     counts = []
     for name in REPORTS:
         df = report_frame(name, trips, st)

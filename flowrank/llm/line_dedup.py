@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .frames import small_enough, stored
 
 # Edits that two lines may be apart, by the least number of words of the shorter one.
-EDITS_FROM_WORDS = {20: 1}
+EDITS_FROM_WORDS = {8: 1}
 MIN_CHARS = 10
 
 # Where a line is cut into the units that edits are counted in; an empty pattern gives characters.

@@ -153,6 +153,14 @@ def test_lines_with_changed_words_go(spark):
     assert {r["doc_id"] for r in found.where("n_removed = 1").collect()} == near
 
 
+def test_lines_of_eight_words_may_have_one_changed(spark):
+    # Made-up notices; seven words are too few for a changed one.
+    rows = [(1, "all prices on this page include sales tax\nsee the notes at the very end"),
+            (2, "all prices on this page include local tax\nsee the notes at the far end")]
+    found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {1: rows[0][1], 2: "see the notes at the far end"}
+
+
 def test_lines_keep_columns_of_any_name(spark):
     rows = [(1, "a line of text\nanother line here", 7, 8, 9, 10), (2, "a line of text\nshort", 7, 8, 9, 10)]
     names = "doc_id long, text string, kept int, row int, n_removed int, stays int"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from flowrank.llm import decontamination, huffman, jaccard, language, line_dedup, packing, quality, simhash, toxicity, url_filter
-from flowrank.llm.tokens import default_tokenizer_file, encoder
+from flowrank.llm.tokens import PieceEncoder, default_tokenizer_file, encoder
 from flowrank.llm.words import text_slices
 
 # Null, empty, blank, repeated and odd texts; all made up for the tests.
@@ -153,6 +153,20 @@ def test_lines_with_changed_words_go(spark):
     assert {r["doc_id"] for r in found.where("n_removed = 1").collect()} == near
 
 
+def test_pieces_that_want_one_slot_are_all_found():
+    # Made-up hashes that agree in their last bits, more of them than the table has slots at first.
+    pieces = PieceEncoder(default_tokenizer_file())
+    pieces.slots = np.zeros(8, np.int32)
+    keys = np.arange(1, 41, dtype=np.uint64) << np.uint64(32)
+    for some in (keys[:3], keys[3:]):
+        assert not pieces._find(some).any()
+        first = len(pieces.keys)
+        pieces.keys = np.append(pieces.keys, some)
+        pieces._place(first)
+    assert pieces._find(keys).tolist() == list(range(1, 41))
+    assert not pieces._find(keys + np.uint64(1)).any()
+
+
 def test_lines_of_eight_words_may_have_one_changed(spark):
     # Made-up notices; seven words are too few for a changed one.
     rows = [(1, "all prices on this page include sales tax\nsee the notes at the very end"),

@@ -22,37 +22,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def tap_time_digits(text: Column | str) -> Column:
-    """The fourteen digits ``yyyyMMddHHmmss`` of a tap time in an accepted layout, else null.
-
-    One regular expression checks the layout; the separators of the first
-    nineteen characters are then deleted, which also drops any fraction and ``Z``.
-    """
-    s = _col(text)
-    return F.when(s.rlike(TAP_TIME_FORMS), F.translate(F.substring(s, 1, 19), "-:T ", ""))
-
-
-def tap_time_from_digits(digits: Column | str) -> Column:
-    """A ``TIMESTAMP_NTZ`` from ``yyyyMMddHHmmss`` digits; null unless it is a real calendar time."""
-    d = _col(digits)
-
-    def field(pos: int, length: int) -> Column:
-        return F.substring(d, pos, length).cast("int")
-
-    second = field(13, 2)
-    stamp = F.try_make_timestamp_ntz(field(1, 4), field(5, 2), field(7, 2), field(9, 2), field(11, 2), second)
-    return F.when(second < 60, stamp)
-
-
 def parse_tap_time(text: Column | str) -> Column:
     """Parse tap time text into a ``TIMESTAMP_NTZ``; null unless it is a real calendar time.
 
     Accepts ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-ddTHH:mm:ss[.fff]Z`` and
     ``yyyyMMddHHmmss``.  Fractions of a second are dropped, nothing is trimmed,
-    and impossible fields (April 31, hour 25, second 60) give null.  Prefer
-    :func:`with_tap_time` on wide plans: it computes the digits once.
+    and impossible fields (April 31, hour 25, second 60) give null.
+
+    One regular expression checks the layout.  The first nineteen characters of
+    the layouts with separators are then a timestamp as Spark casts it.
     """
-    return tap_time_from_digits(tap_time_digits(text))
+    s = _col(text)
+    apart = F.concat_ws(":", F.concat_ws("-", F.substring(s, 1, 4), F.substring(s, 5, 2), F.concat_ws(" ", F.substring(s, 7, 2), F.substring(s, 9, 2))),
+                        F.substring(s, 11, 2), F.substring(s, 13, 2))
+    return F.when(s.rlike(TAP_TIME_FORMS), F.when(F.char_length(s) == 14, apart).otherwise(F.substring(s, 1, 19)).try_cast("timestamp_ntz"))
 
 
 def parse_time(text: Column | str, fmt: str | None = None) -> Column:
@@ -72,13 +55,12 @@ def parse_time(text: Column | str, fmt: str | None = None) -> Column:
 
 
 def with_tap_time(df: DataFrame, text_col: str = "deal_time", out_col: str = "tap_time") -> DataFrame:
-    """Add the parsed tap time, checking the layout once per row (two projections).
+    """Add the parsed tap time.
 
     The time comes out of a generator of one row, so a later filter on it reads the
     value instead of parsing the text again.
     """
-    digits = df.drop(out_col).withColumn("_tap_digits", tap_time_digits(text_col))
-    return digits.select("*", F.explode(F.array(tap_time_from_digits("_tap_digits"))).alias(out_col)).drop("_tap_digits")
+    return df.drop(out_col).select("*", F.explode(F.array(parse_tap_time(text_col))).alias(out_col))
 
 
 def second_of_day(ts: Column | str) -> Column:

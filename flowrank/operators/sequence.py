@@ -25,18 +25,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowrank.functions.timeparse import epoch_seconds
-from flowrank.session import fresh_dir
-from flowrank.sources.sinks import read_back, write_table
+from flowrank.sources.sinks import stored
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = fresh_dir(df.sparkSession, label)
-    write_table(df, path)
-    return read_back(df.sparkSession, path, df)
-
-
 def _hour(seconds: str):
     return F.floor(F.col(seconds) / 3600)
 
@@ -47,7 +40,7 @@ def heavy_key_chunks(df: DataFrame, key: str, time_col: str, rows_per_chunk: int
     Chunks of a key are numbered from 1 in order of time.
     """
     rows = df.select(key, epoch_seconds(F.col(time_col)).alias("_sec"))
-    heavy = _stored(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk).select(key),
+    heavy = stored(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk).select(key),
                     "heavy_keys")
     seconds = rows.where(F.col("_sec").isNotNull()).join(heavy, key, "left_semi").groupBy(
         key, _hour("_sec").alias("_hour"), "_sec").agg(F.count(F.lit(1)).alias("_n"))
@@ -64,12 +57,12 @@ def heavy_key_chunks(df: DataFrame, key: str, time_col: str, rows_per_chunk: int
     numbered = cut.withColumn("_number", F.row_number().over(Window.partitionBy(key).orderBy("_start")))
     chunks = numbered.select(key, F.explode(F.sequence(_hour("_start"), _hour("_end"))).alias("_hour"),
                              F.struct(F.col("_start").alias("start"), F.col("_number").alias("number")).alias("_chunk"))
-    return _stored(chunks.groupBy(key, "_hour").agg(F.collect_list("_chunk").alias("_chunks")), "key_chunks")
+    return stored(chunks.groupBy(key, "_hour").agg(F.collect_list("_chunk").alias("_chunks")), "key_chunks")
 
 
 def _placed(df: DataFrame, key: str, time_col: str, rows_per_chunk: int) -> DataFrame:
     """Add ``_own``, the ``(start, number)`` of a heavy key's chunk that holds the row (null for other keys), and ``_sec``."""
-    df = _stored(df, "keyed_rows")
+    df = stored(df, "keyed_rows")
     chunks = heavy_key_chunks(df, key, time_col, rows_per_chunk)
     timed = df.withColumn("_sec", epoch_seconds(F.col(time_col))).withColumn("_hour", _hour("_sec"))
     own = F.array_max(F.filter("_chunks", lambda c: c["start"] <= F.col("_sec")))

@@ -26,6 +26,7 @@ from flowrank.operators.measures import (
     top_places_per_group,
 )
 from flowrank.params import BUCKET_MINUTES, COVERAGE, NETWORK_MULTIPLIER, RUSH_PERIODS, TOP_K
+from flowrank.sources.sinks import stored
 from flowrank.sources.stations import UNKNOWN_ZONE, with_station_attribute, with_zones
 
 
@@ -300,13 +301,14 @@ def network_occupancy(trips: DataFrame, minutes: int = BUCKET_MINUTES, coverage:
 
     A trip counts from its entry to just before its exit.  It gives one row where
     it starts and one where it ends, however long it lasts, and those are summed
-    per instant before anything is put in order.  Running sums then go over days
-    and within each day, so no task orders all instants.
+    per instant before anything is put in order.  The sums are stored, as the days and
+    the instants are both read from them.  Running sums then go over days and within
+    each day, so no task orders all instants.
     """
     step, per_day = minutes * 60, 24 * 60 // minutes
     first, end = (F.ceil(epoch_seconds(c) / step) for c in ("o_time", "d_time"))
     ends = F.array(F.struct(first.alias("at"), F.lit(1).alias("_step")), F.struct(end.alias("at"), F.lit(-1).alias("_step")))
-    changes = trips.where(first < end).select(F.inline(ends)).groupBy("at").agg(F.sum("_step").alias("_step")).withColumn("_day", F.floor(F.col("at") / per_day))
+    changes = stored(trips.where(first < end).select(F.inline(ends)).groupBy("at").agg(F.sum("_step").alias("_step")), "occupancy_changes").withColumn("_day", F.floor(F.col("at") / per_day))
 
     days = changes.groupBy("_day").agg(F.sum("_step").alias("_sum"), F.min("at").alias("_opens"))
     by_day = Window.orderBy("_day")

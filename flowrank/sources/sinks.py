@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowrank.session import fresh_dir
+
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ",") -> None:
     """Store a report at ``path``; an existing folder is an error and nothing is overwritten."""
@@ -35,6 +37,13 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Store a table under the shared checkpoint folder and read it from there, so that it is computed once."""
+    path = fresh_dir(df.sparkSession, label)
+    write_table(df, path)
+    return read_back(df.sparkSession, path, df)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -131,3 +131,11 @@ def test_scaling_keeps_the_order_of_operations(spark):
     # 435 / 0.87 is 500 exactly in decimal but 499.99... in binary; the order of operations decides.
     assert df.select(scaled("n")).first()[0] == int(435 / 0.87)
     assert df.select((F.col("n") * (1 / 0.87)).cast("long")).first()[0] == int(435 * (1 / 0.87))
+
+
+def test_occupancy_reads_the_trips_once(spark):
+    trips = spark.createDataFrame([(datetime.datetime(2017, 4, 4, 8), datetime.datetime(2017, 4, 4, 8, 30))], "o_time timestamp_ntz, d_time timestamp_ntz")
+    found = reports.network_occupancy(trips)
+    assert [r["trips"] for r in found.collect()] == [1, 1]
+    # What the days and the instants are made from is stored, so the plan holds no trip.
+    assert "o_time" not in found._jdf.queryExecution().toString()

@@ -10,7 +10,7 @@ its entry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowrank.functions.timeparse import bucket_label, epoch_seconds
@@ -33,16 +33,17 @@ def sequenced_taps(clean: DataFrame, entry: str = ENTRY, exit: str = EXIT, id_co
     agree in card, time, kind and station, so all else is the same.
     """
     number = [] if id_col is None else ["_seq_id"]
+    # Two kinds are left, so one bit tells them apart on the way to the taps of the same card.
     taps = clean.where(F.col("type").isin(entry, exit)).select(
-        "card_id", "tap_time", "station_id", "type", *[F.col(id_col).alias(n) for n in number],
-        F.when(F.col("type") == exit, 0).otherwise(1).alias("_kind_order"),
-    )
-    return with_next(
-        taps, key="card_id", time_col="tap_time",
-        order=["tap_time", "_kind_order", "station_id", *number],
-        carry=["tap_time", "type", "station_id", *number],
-        rows_per_chunk=rows_per_chunk,
-    )
+        "card_id", "tap_time", "station_id", (F.col("type") != exit).alias("_enters"), *[F.col(id_col).alias(n) for n in number])
+    carried = ["tap_time", "_enters", "station_id", *number]
+    seq = with_next(taps, key="card_id", time_col="tap_time", order=carried, carry=carried, rows_per_chunk=rows_per_chunk)
+
+    def kind(enters: str) -> Column:
+        return F.when(F.col(enters), entry).otherwise(exit).alias("type")
+
+    following = F.struct("next.tap_time", kind("next._enters"), "next.station_id", *[f"next.{n}" for n in number])
+    return seq.select("card_id", "tap_time", "station_id", kind("_enters"), *number, F.when(F.col("next").isNotNull(), following).alias("next"))
 
 
 def trip_legs(clean: DataFrame, entry: str = ENTRY, exit: str = EXIT, id_col: str | None = "tap_id",

@@ -108,6 +108,12 @@ def test_pairing_plan_has_no_cartesian_product_or_python(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_taps_meet_the_next_of_their_card_without_their_kind_as_text(spark):
+    plan = sequenced_taps(_clean(spark, TAPS))._jdf.queryExecution().sparkPlan().toString()
+    window = next(line for line in plan.splitlines() if " Window " in f" {line} ")
+    assert "_enters" in window and "type#" not in window
+
+
 def test_card_bunched_in_minutes_is_split_by_rows(spark):
     start = datetime.datetime(2017, 4, 1, 8, 59)
     rows = [(i, "busy", start + datetime.timedelta(seconds=i // 5)) for i in range(600)]
